@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from ..functions.dates import first_of_month
 from ..operators.ledger import GROSS, NET
 from ..settings import RunSettings
-from . import reports, tables
+from ..sources import storage
+from ..sources.storage import new_run_dir
+from ..sources.writers import export_report
+from . import checks, diagnostics, forecasts, insights, packs, presets, reports, tables
 
 
 def _ctx(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, RunSettings]:
@@ -145,3 +151,305 @@ def hourly_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 def budget_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     led, s = _ctx(spark, tables_dir)
     return reports.budget_tracking(led, tables.budgets(spark, tables_dir), as_of=s.as_of)
+
+
+# -------------------------------------------------------------- forecasts
+
+
+def linear_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.linear_forecast(led, as_of=s.as_of)
+
+
+def service_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.service_forecast(led, as_of=s.as_of)
+
+
+def seasonal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.seasonal_forecast(led, as_of=s.as_of)
+
+
+def commitment_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.commitment_expiry(led, as_of=s.as_of)
+
+
+def growth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.growth_forecast(led, as_of=s.as_of)
+
+
+def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.capacity_forecast(led, as_of=s.as_of)
+
+
+def budget_runway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.budget_runway(led, tables.budgets(spark, tables_dir), as_of=s.as_of)
+
+
+def team_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.team_forecast(led, as_of=s.as_of)
+
+
+def quarterly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.quarterly_forecast(led, as_of=s.as_of)
+
+
+def amortized_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return forecasts.amortized_forecast(led, as_of=s.as_of)
+
+
+FEATURE_SCHEMA = (
+    "usage_date date, ServiceName string, RegionId string, PricingCategory string, year int, month int, "
+    "day_of_week int, day_of_year int, is_weekend int, daily_cost double, daily_billed_cost double, "
+    "daily_quantity double, daily_credits double, charge_count bigint, unique_resources bigint, "
+    "cost_7day_avg double, cost_30day_avg double"
+)
+
+
+def ml_features_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily feature table as CSV with a header row (a fresh folder
+    in the shared checkpoint folder) and return the rows read back from it."""
+    led, s = _ctx(spark, tables_dir)
+    path = new_run_dir(spark, "ml_features")
+    export_report(forecasts.ml_features(led, as_of=s.as_of), path, "csv")
+    return spark.read.schema(FEATURE_SCHEMA).option("header", True).csv(path)
+
+
+def learned_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return insights.learned_cost_forecast(forecasts.ml_features(led, as_of=s.as_of), as_of=s.as_of)
+
+
+# ---------------------------------------------------------------- presets
+
+
+def _budget_for_month(spark: SparkSession, tables_dir: str, s: RunSettings) -> float:
+    """The monthly budget of ``as_of``'s month, as a number."""
+    row = (
+        tables.budgets(spark, tables_dir)
+        .filter(F.col("month") == F.lit(first_of_month(s.as_of)))
+        .select(F.col("monthly_budget").cast("double").alias("b"))
+        .first()
+    )
+    if row is None or row["b"] is None:
+        raise ValueError(f"no monthly budget for {first_of_month(s.as_of)}")
+    return float(row["b"])
+
+
+def get_total_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.get_total_spend(led, as_of=s.as_of, days_back=90)
+
+
+def get_cost_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.get_cost_by_service(led, as_of=s.as_of, days_back=30, limit_results=20)
+
+
+def get_cost_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.get_cost_by_region(led, as_of=s.as_of, days_back=30)
+
+
+def get_daily_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.get_daily_costs(led, as_of=s.as_of, days_back=30)
+
+
+def find_cost_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.find_cost_anomalies(led, as_of=s.as_of, lookback_days=30, recent_days=7)
+
+
+def forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.forecast_next_month(led, as_of=s.as_of, history_days=90)
+
+
+def forecast_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.forecast_by_service(led, as_of=s.as_of, history_days=60)
+
+
+def check_budget_runway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.check_budget_runway(led, as_of=s.as_of, monthly_budget=_budget_for_month(spark, tables_dir, s))
+
+
+def find_commitment_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.find_commitment_savings(led, as_of=s.as_of, months_back=6)
+
+
+def find_untagged_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.find_untagged_resources(led, as_of=s.as_of, days_back=7)
+
+
+def get_cost_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.get_cost_by_tag(led, as_of=s.as_of, tag_key="team", days_back=30)
+
+
+def compare_regional_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.compare_regional_pricing(led, as_of=s.as_of, service_name="Compute Fabric", days_back=30)
+
+
+def get_month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.get_month_over_month_growth(led, as_of=s.as_of, months_back=6)
+
+
+def get_top_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.get_top_resources(led, as_of=s.as_of, days_back=30, limit_results=50)
+
+
+def analyze_credit_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.analyze_credit_usage(led, as_of=s.as_of, months_back=6)
+
+
+def forecast_amortized_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return presets.forecast_amortized_costs(led, as_of=s.as_of, months_back=12, min_cost_threshold=10)
+
+
+# ----------------------------------------------------------------- checks
+
+
+def _check(name: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        led, s = _ctx(spark, tables_dir)
+        return getattr(checks, name)(led, as_of=s.as_of)
+
+    job.__name__ = name
+    job.__doc__ = getattr(checks, name).__doc__
+    return job
+
+
+check_row_counts = _check("check_row_counts")
+check_field_population = _check("check_field_population")
+check_charge_categories = _check("check_charge_categories")
+check_pricing_categories = _check("check_pricing_categories")
+check_top_services = _check("check_top_services")
+check_regions = _check("check_regions")
+sample_charges = _check("sample_charges")
+check_commitments = _check("check_commitments")
+check_credits = _check("check_credits")
+check_tags = _check("check_tags")
+check_freshness = _check("check_freshness")
+check_resource_types = _check("check_resource_types")
+check_currencies = _check("check_currencies")
+monthly_service_cost = _check("monthly_service_cost")
+yesterday_row_count = _check("yesterday_row_count")
+yesterday_field_population = _check("yesterday_field_population")
+yesterday_sample = _check("yesterday_sample")
+
+
+def reconcile_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return checks.reconcile_costs(led, tables.billing(spark, tables_dir), as_of=s.as_of)
+
+
+def check_billing_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = RunSettings.from_conf(spark)
+    return checks.check_billing_present(tables.billing(spark, tables_dir), as_of=s.as_of)
+
+
+def check_prices_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = RunSettings.from_conf(spark)
+    return checks.check_prices_present(tables.prices(spark, tables_dir), price_date=s.price_date)
+
+
+# ------------------------------------------------------------ diagnostics
+
+
+def _raw(name: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        s = RunSettings.from_conf(spark)
+        return getattr(diagnostics, name)(tables.billing(spark, tables_dir), as_of=s.as_of)
+
+    job.__name__ = name
+    job.__doc__ = getattr(diagnostics, name).__doc__
+    return job
+
+
+credit_distribution = _raw("credit_distribution")
+compare_cost_methods = _raw("compare_cost_methods")
+sample_credited_rows = _raw("sample_credited_rows")
+cost_type_breakdown = _raw("cost_type_breakdown")
+credit_type_breakdown = _raw("credit_type_breakdown")
+
+
+def ledger_cost_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return diagnostics.ledger_cost_gap(led, as_of=s.as_of)
+
+
+# --------------------------------------------------------------- insights
+
+
+def forecast_backtest_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return insights.forecast_backtest(led, as_of=s.as_of)
+
+
+def anomaly_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return insights.anomaly_resources(led, as_of=s.as_of)
+
+
+def tagged_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return insights.tagged_spend_share(led, as_of=s.as_of)
+
+
+# ------------------------------------------------------- storage and packs
+
+
+def materialize_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the gross ledger partitioned by charge date (in a fresh folder
+    of the shared checkpoint folder) and return the stored table."""
+    led = tables.ledger(spark, tables_dir, billed=GROSS)
+    path = new_run_dir(spark, "ledger")
+    storage.materialize_ledger(led, path)
+    return storage.read_ledger(spark, path)
+
+
+def report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ``all`` pack (every preset) and return its manifest."""
+    led, s = _ctx(spark, tables_dir)
+    return packs.report_pack(
+        led,
+        spark.conf.get("costlake.pack", "all"),
+        as_of=s.as_of,
+        out_dir=new_run_dir(spark, "report_pack"),
+        monthly_budget=_budget_for_month(spark, tables_dir, s),
+    )
+
+
+def deployment_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return packs.deployment_validation(
+        led,
+        tables.billing(spark, tables_dir),
+        tables.prices(spark, tables_dir),
+        as_of=s.as_of,
+        price_date=s.price_date,
+        work_dir=new_run_dir(spark, "validation"),
+    )
+
+
+def cost_discrepancy_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return packs.cost_discrepancy_diagnosis(led, tables.billing(spark, tables_dir), as_of=s.as_of)
