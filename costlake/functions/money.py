@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(27, 9)
-# Accumulator wide enough for a row's credit total.
-MONEY_ACC = DecimalType(38, 9)
+# Accumulator for a row's credit total. Adding it to a money value gives
+# decimal(38,9); a wider accumulator would make Spark drop the ninth place.
+MONEY_ACC = DecimalType(37, 9)
 
 
 def to_money(c: Column | str) -> Column:

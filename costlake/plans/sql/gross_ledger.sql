@@ -1,8 +1,9 @@
 -- The 44-column cost ledger (billed cost before credits) from the raw exports.
+-- Doubles become money through their shortest decimal text, as Spark casts them.
 WITH tiers AS (
   SELECT p.sku.id AS sku_id,
-         CAST(r.start_usage_amount AS DECIMAL(27,9)) AS start_usage_amount,
-         CAST(r.account_currency_amount AS DECIMAL(27,9)) AS account_currency_amount,
+         CAST(CAST(r.start_usage_amount AS VARCHAR) AS DECIMAL(27,9)) AS start_usage_amount,
+         CAST(CAST(r.account_currency_amount AS VARCHAR) AS DECIMAL(27,9)) AS account_currency_amount,
          p.product_taxonomy
   FROM (SELECT sku, product_taxonomy, unnest(list_price.tiered_rates) AS r
         FROM price_export
@@ -11,13 +12,13 @@ WITH tiers AS (
 b AS (
   SELECT *,
          list_filter(coalesce(credits, []), lambda c: c.type IN ('COMMITTED_USAGE_DISCOUNT', 'COMMITTED_USAGE_DISCOUNT_DOLLAR_BASE'))[1] AS cud,
-         coalesce(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(27,9)))), CAST(0 AS DECIMAL(27,9))) AS credit_sum,
+         coalesce(list_sum(list_transform(credits, lambda c: CAST(CAST(c.amount AS VARCHAR) AS DECIMAL(27,9)))), CAST(0 AS DECIMAL(27,9))) AS credit_sum,
          CAST(strptime(invoice.month, '%Y%m') AS DATE) AS inv_first
   FROM billing_export
 )
 SELECT
   b.location.zone AS AvailabilityZone,
-  CAST(b.cost AS DECIMAL(27,9)) AS BilledCost,
+  CAST(CAST(b.cost AS VARCHAR) AS DECIMAL(27,9)) AS BilledCost,
   '$ACCOUNT_ID' AS BillingAccountId,
   b.currency AS BillingCurrency,
   timezone('America/Los_Angeles', CAST(b.inv_first AS TIMESTAMP)) AS BillingPeriodStart,
@@ -33,12 +34,12 @@ SELECT
     AS CommitmentDiscountCategory,
   b.subscription.instance_id AS CommitmentDiscountId,
   b.cud.full_name AS CommitmentDiscountName,
-  CASE WHEN b.cost_type = 'regular' THEN CAST(b.usage.amount AS DECIMAL(27,9)) END AS ConsumedQuantity,
+  CASE WHEN b.cost_type = 'regular' THEN CAST(CAST(b.usage.amount AS VARCHAR) AS DECIMAL(27,9)) END AS ConsumedQuantity,
   CASE WHEN b.cost_type = 'regular' THEN b.usage.unit END AS ConsumedUnit,
-  CAST(b.cost AS DECIMAL(27,9)) AS ContractedCost,
+  CAST(CAST(b.cost AS VARCHAR) AS DECIMAL(27,9)) AS ContractedCost,
   CAST(b.price.effective_price AS DECIMAL(27,9)) AS ContractedUnitPrice,
-  CAST(CAST(b.cost AS DECIMAL(27,9)) + b.credit_sum AS DECIMAL(27,9)) AS EffectiveCost,
-  CAST(b.cost_at_list AS DECIMAL(27,9)) AS ListCost,
+  CAST(CAST(CAST(b.cost AS VARCHAR) AS DECIMAL(27,9)) + b.credit_sum AS DECIMAL(27,9)) AS EffectiveCost,
+  CAST(CAST(b.cost_at_list AS VARCHAR) AS DECIMAL(27,9)) AS ListCost,
   CASE WHEN b.cost_type = 'regular' THEN t.account_currency_amount END AS ListUnitPrice,
   CASE WHEN b.cost_type = 'regular' THEN
     CASE WHEN starts_with(lower(b.sku.description), 'commitment') OR b.cud IS NOT NULL THEN 'committed' ELSE 'standard' END
@@ -70,10 +71,10 @@ SELECT
     coalesce(list_transform(b.project.labels, lambda x: {'key': x.key, 'value': x.value, 'x_type': 'project_label', 'x_inherited': true, 'x_namespace': 'n/a'}), []),
     coalesce(list_transform(b.tags, lambda x: {'key': x.key, 'value': x.value, 'x_type': 'tag', 'x_inherited': x.inherited, 'x_namespace': x.namespace}), [])
   ) AS Tags,
-  coalesce(list_transform(b.credits, lambda c: {'Name': c.name, 'Amount': CAST(c.amount AS DECIMAL(27,9)), 'FullName': c.full_name, 'Id': c.id, 'Type': c.type}), [])
+  coalesce(list_transform(b.credits, lambda c: {'Name': c.name, 'Amount': CAST(CAST(c.amount AS VARCHAR) AS DECIMAL(27,9)), 'FullName': c.full_name, 'Id': c.id, 'Type': c.type}), [])
     AS x_Credits,
   b.cost_type AS x_CostType,
-  CAST(b.currency_conversion_rate AS DECIMAL(27,9)) AS x_CurrencyConversionRate,
+  CAST(CAST(b.currency_conversion_rate AS VARCHAR) AS DECIMAL(27,9)) AS x_CurrencyConversionRate,
   b.export_time AS x_ExportTime,
   b.location.location AS x_Location,
   {'id': b.project.id, 'number': b.project.number, 'name': b.project.name,
