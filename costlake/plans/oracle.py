@@ -58,11 +58,14 @@ def with_ledger(sql: str, settings: RunSettings | None = None) -> str:
     body = _fill(_strip(sql), settings)
     if "gross_ledger" not in body:
         return body
-    cte = f"gross_ledger AS ({ledger_sql(settings)})"
-    head = body.lstrip()
+    cte = f"gross_ledger AS (\n{ledger_sql(settings)}\n)"
+    lines = body.splitlines()
+    comments = [ln for ln in lines if ln.lstrip().startswith("--")]
+    head = "\n".join(ln for ln in lines if not ln.lstrip().startswith("--")).lstrip()
+    prefix = "\n".join(comments + [""]) if comments else ""
     if head[:4].upper() == "WITH":
-        return f"WITH {cte},\n{head[4:].lstrip()}"
-    return f"WITH {cte}\n{head}"
+        return f"{prefix}WITH {cte},\n{head[4:].lstrip()}"
+    return f"{prefix}WITH {cte}\n{head}"
 
 
 def oracle_queries(settings: RunSettings | None = None) -> dict[str, str]:
