@@ -55,10 +55,10 @@ def reconcile_costs(ledger: DataFrame, billing: DataFrame, *, as_of, days: int =
     j = led.join(src, "usage_date", "full")
     return j.select(
         "usage_date",
-        F.round(F.col("_lb").cast("double"), 2).alias("ledger_billed_cost"),
+        F.round("_lb", 2).cast("double").alias("ledger_billed_cost"),
         F.round("_sc", 2).alias("source_cost"),
         F.round(F.col("_lb").cast("double") - F.col("_sc"), 4).alias("cost_difference"),
-        F.round(F.col("_le").cast("double"), 2).alias("ledger_effective_cost"),
+        F.round("_le", 2).cast("double").alias("ledger_effective_cost"),
         F.round("_se", 2).alias("source_effective_cost"),
         F.round(F.col("_le").cast("double") - F.col("_se"), 4).alias("effective_cost_difference"),
     ).orderBy(F.col("usage_date").desc())
