@@ -19,6 +19,8 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 CHARGE_START = "ChargePeriodStart"
+# Partition column of a stored ledger: the UTC date of ChargePeriodStart.
+CHARGE_DATE = "charge_date"
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -79,14 +81,28 @@ def date_lit(d: dt.date) -> Column:
     return F.lit(d)
 
 
+def _partitioned_by_date(df: DataFrame, ts_col: str) -> bool:
+    return ts_col == CHARGE_START and CHARGE_DATE in df.columns
+
+
 def on_or_after(df: DataFrame, start: dt.date, ts_col: str = CHARGE_START) -> DataFrame:
-    """Rows whose UTC date is ``start`` or later (no upper bound)."""
-    return df.filter(F.col(ts_col) >= ts_lit(start))
+    """Rows whose UTC date is ``start`` or later (no upper bound).
+
+    On a stored ledger the same bound is also put on ``charge_date``, so
+    Spark skips whole date partitions instead of reading their footers."""
+    cond = F.col(ts_col) >= ts_lit(start)
+    if _partitioned_by_date(df, ts_col):
+        cond = (F.col(CHARGE_DATE) >= date_lit(start)) & cond
+    return df.filter(cond)
 
 
 def between_days(df: DataFrame, start: dt.date, end_exclusive: dt.date, ts_col: str = CHARGE_START) -> DataFrame:
-    """Rows whose UTC date is in ``[start, end_exclusive)``."""
-    return df.filter((F.col(ts_col) >= ts_lit(start)) & (F.col(ts_col) < ts_lit(end_exclusive)))
+    """Rows whose UTC date is in ``[start, end_exclusive)`` (partition-pruned
+    on a stored ledger, as :func:`on_or_after`)."""
+    cond = (F.col(ts_col) >= ts_lit(start)) & (F.col(ts_col) < ts_lit(end_exclusive))
+    if _partitioned_by_date(df, ts_col):
+        cond = (F.col(CHARGE_DATE) >= date_lit(start)) & (F.col(CHARGE_DATE) < date_lit(end_exclusive)) & cond
+    return df.filter(cond)
 
 
 def on_day(df: DataFrame, day: dt.date, ts_col: str = CHARGE_START) -> DataFrame:

@@ -32,9 +32,10 @@ def _ctx(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, RunSettings]:
 def build_gross_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 44-column ledger with billed cost before credits, published as the
     temp view ``cost_ledger`` for ad hoc SQL."""
+    from ..sources.schemas import LEDGER_COLUMNS
     from ..sources.writers import register_ledger
 
-    led = tables.ledger(spark, tables_dir, billed=GROSS)
+    led = tables.ledger(spark, tables_dir, billed=GROSS).select(*LEDGER_COLUMNS)
     register_ledger(led, "cost_ledger")
     return led
 

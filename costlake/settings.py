@@ -28,11 +28,15 @@ class RunSettings:
     account_id: str = "ACCT-ROOT"
     provider: str = "Cloud Provider"
     api_domain: str = DEFAULT_API_DOMAIN
+    # A stored gross ledger (see ``materialize_ledger``) that reports read
+    # instead of normalising the billing export again; empty for none.
+    ledger_path: str = ""
 
     @classmethod
     def from_conf(cls, spark: SparkSession) -> RunSettings:
         """Defaults overridden by ``costlake.asOf``, ``costlake.priceDate``,
-        ``costlake.accountId``, ``costlake.provider`` and ``costlake.apiDomain``."""
+        ``costlake.accountId``, ``costlake.provider``, ``costlake.apiDomain``
+        and ``costlake.ledgerPath``."""
         base = cls()
 
         def get(key: str, default):
@@ -45,4 +49,5 @@ class RunSettings:
             account_id=str(get("accountId", base.account_id)),
             provider=str(get("provider", base.provider)),
             api_domain=str(get("apiDomain", base.api_domain)),
+            ledger_path=str(get("ledgerPath", base.ledger_path)),
         )

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ..functions.dates import as_date, ts_lit, utc_date
+from ..functions.dates import CHARGE_DATE, as_date, ts_lit, utc_date
 from ..operators.broadcast import broadcast_if_small
 from .schemas import LEDGER_SCHEMA
 
-CHARGE_DATE = "charge_date"
 STORED_LEDGER_SCHEMA = StructType(LEDGER_SCHEMA.fields + [StructField(CHARGE_DATE, DateType(), True)])
 
 
