@@ -56,8 +56,12 @@ def trend_fit(daily: DataFrame, origin: dt.date) -> DataFrame:
     forecasts stay comparable with the established FinOps reports."""
     x = _days_from(origin).cast("double")
     y = F.col("y").cast("double")
+    # ``ybar`` is the exact decimal mean, for display; ``ybar_d`` the same
+    # mean in double precision for the forecast arithmetic (a decimal mean of
+    # cents keeps only six places).
     return daily.agg(
         F.avg("y").alias("ybar"),
+        F.avg(y).alias("ybar_d"),
         F.try_divide(F.sum(x * y), F.nullif(F.sum(x * x), F.lit(0.0))).alias("g"),
         F.count(F.lit(1)).alias("n_days"),
     )
@@ -70,9 +74,9 @@ def linear_forecast(ledger: DataFrame, *, as_of, days: int = 90, horizon: int =
     start = as_of - dt.timedelta(days=days)
     fit = trend_fit(daily_usage_cost(ledger, start, as_of), start)
     k = F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("k")
-    days_out = fit.select("ybar", "g", k).select(
+    days_out = fit.select("ybar_d", "g", k).select(
         F.date_add(F.lit(as_of), F.col("k")).alias("_d"),
-        (F.col("ybar").cast("double") + F.col("g") * F.col("k")).alias("_c"),
+        (F.col("ybar_d") + F.col("g") * F.col("k")).alias("_c"),
     )
     return (
         days_out.groupBy(F.trunc("_d", "month").alias("forecast_month"))
@@ -247,6 +251,7 @@ def capacity_forecast(ledger: DataFrame, *, as_of, days: int = 60, min_days: int
     g = daily.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("q").alias("Q"),
+        F.avg(F.col("q").cast("double")).alias("_Qd"),
         F.avg("u").alias("P"),
         F.regr_slope(F.col("q").cast("double"), x).alias("_slope"),
         F.min("q").alias("_qmin"),
@@ -254,7 +259,7 @@ def capacity_forecast(ledger: DataFrame, *, as_of, days: int = 60, min_days: int
     )
     g = g.withColumn("g", F.when(F.col("_qmin") != F.col("_qmax"), F.col("_slope")))
     g = g.filter((F.col("_n") >= min_days) & (F.col("Q").cast("double") * F.col("P") > F.lit(min_daily_cost)))
-    q = F.col("Q").cast("double")
+    q = F.col("_Qd")
     p = F.col("P")
 
     def qty(h: int) -> Column:
@@ -293,7 +298,8 @@ def budget_runway(
     rem = days_in_month(as_of) - as_of.day + 1
     daily = daily_usage_cost(ledger, min(burn_start, month0), as_of)
     one = daily.agg(
-        F.avg(F.when(day_col() >= F.lit(burn_start), F.col("y"))).alias("burn"),
+        F.avg(F.when(day_col() >= F.lit(burn_start), F.col("y"))).alias("_burn_exact"),
+        F.avg(F.when(day_col() >= F.lit(burn_start), F.col("y").cast("double"))).alias("burn"),
         F.round(F.sum(F.when(day_col() >= F.lit(month0), F.col("_s"))), 2).alias("mtd"),
     ).withColumn("month", F.lit(month0))
     if isinstance(budget, DataFrame):
@@ -312,7 +318,7 @@ def budget_runway(
     if with_metric:
         cols.append(F.lit("Current Month Forecast").alias("metric"))
     cols += [
-        rnd(burn, 2).alias("avg_daily_burn_rate"),
+        rnd("_burn_exact", 2).alias("avg_daily_burn_rate"),
         F.lit(rem).cast("int").alias("days_remaining" if with_metric else "days_remaining_in_month"),
         F.col("mtd").cast("double").alias("month_to_date_spend"),
         rnd(burn * F.lit(rem), 2).alias("forecasted_remaining_spend"),
@@ -340,16 +346,17 @@ def team_forecast(
     y = F.col("y").cast("double")
     s = daily.groupBy("tag_key", "team_name").agg(
         F.avg("y").alias("m"),
+        F.avg(y).alias("_md"),
         F.stddev_samp(y).alias("sd"),
         F.try_divide(F.sum(x * y), F.nullif(F.sum(x * x), F.lit(0.0))).alias("g"),
         F.count(F.lit(1)).alias("days_of_data"),
     ).filter((F.col("days_of_data") >= min_days) & (F.col("m") > F.lit(min_avg)))
-    m = F.col("m").cast("double")
+    m = F.col("_md")
     g = F.col("g")
     return s.select(
         "tag_key",
         "team_name",
-        F.round(m, 2).alias("current_avg_daily_cost"),
+        rnd("m", 2).alias("current_avg_daily_cost"),
         F.round(g, 4).alias("daily_growth_rate"),
         F.round((m + g * 30) * 30, 2).alias("forecast_next_month"),
         F.round((m + g * 90) * 90, 2).alias("forecast_next_quarter"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, last_days
 from ..functions.money import pct, rnd
 from ..functions.tags import OWNERSHIP_KEYS, has_tag_key
+from ..operators.broadcast import DEFAULT_MAX_ROWS, row_count_once
 from ..operators.series import DAY, E, usage_rows, with_day
 from . import forecasts, reports
 
@@ -39,7 +40,7 @@ def forecast_backtest(ledger: DataFrame, *, as_of, weeks: int = 8, history_days:
     x = F.datediff(F.col(DAY), F.date_sub(o, history_days)).cast("double")
     y = F.col("y").cast("double")
     fit = hist.groupBy("origin_date").agg(
-        F.avg("y").alias("ybar"), F.try_divide(F.sum(x * y), F.nullif(F.sum(x * x), F.lit(0.0))).alias("g")
+        F.avg(y).alias("ybar"), F.try_divide(F.sum(x * y), F.nullif(F.sum(x * x), F.lit(0.0))).alias("g")
     )
     test = per_origin.filter((F.col(DAY) >= o) & (F.col(DAY) <= F.date_add(o, 6)) & (F.col("y") > 0))
     scored = test.join(fit, "origin_date", "left").select(
@@ -67,21 +68,29 @@ def anomaly_resources(ledger: DataFrame, *, as_of, days: int = 30, recent_days:
     of that day's service cost. Nothing is capped: a service-day lists all of
     its resources.
 
-    The flagged pairs are at most (services x recent days) rows, a bound set
-    by the service catalog, so they are broadcast to filter the charges
-    without shuffling them; per-resource sums are then combined map-side.
+    The flagged pairs are at most (services x recent days) rows; their count
+    is checked once, and below the broadcast bound they (and the per-pair
+    totals, which have no more rows) are broadcast, so the charges are
+    filtered and joined without being shuffled on a possibly hot service-day.
+    Above the bound Spark plans shuffle joins, which adaptive execution
+    splits when a key is skewed.
     """
     as_of = as_date(as_of)
     flagged = reports.cost_anomalies(ledger, as_of=as_of, days=days, recent_days=recent_days).select(
         "usage_date", "ServiceName"
     )
     recent = with_day(last_days(usage_rows(ledger), as_of, recent_days)).withColumnRenamed(DAY, "usage_date")
-    hits = recent.join(F.broadcast(flagged), ["usage_date", "ServiceName"], "left_semi")
+    small = row_count_once(flagged) <= DEFAULT_MAX_ROWS
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    hits = recent.join(side(flagged), ["usage_date", "ServiceName"], "left_semi")
     per_res = hits.groupBy("usage_date", "ServiceName", "ResourceId").agg(
         F.sum(E).alias("_e"), F.count(F.lit(1)).alias("charge_count")
     )
     totals = per_res.groupBy("usage_date", "ServiceName").agg(F.sum("_e").alias("_day_total"))
-    j = per_res.join(F.broadcast(totals), ["usage_date", "ServiceName"], "inner")
+    j = per_res.join(side(totals), ["usage_date", "ServiceName"], "inner")
     return j.select(
         "usage_date",
         "ServiceName",

@@ -98,8 +98,8 @@ def forecast_next_month(ledger: DataFrame, *, as_of, history_days: int = 90) ->
     nxt = add_months(first_of_month(as_of), 1)
     nxt_end = add_months(nxt, 1)
     offsets = F.sequence(F.lit((nxt - as_of).days), F.lit((nxt_end - as_of).days - 1))
-    per_day = fit.select("ybar", "g", F.explode(offsets).alias("k")).select(
-        "ybar", "g", (F.col("ybar").cast("double") + F.col("g") * F.col("k")).alias("_c")
+    per_day = fit.select("ybar", "ybar_d", "g", F.explode(offsets).alias("k")).select(
+        "ybar", "g", (F.col("ybar_d") + F.col("g") * F.col("k")).alias("_c")
     )
     return per_day.groupBy().agg(
         F.round(F.sum("_c"), 2).alias("forecasted_cost"),
