@@ -121,7 +121,11 @@ def service_forecast(ledger: DataFrame, *, as_of, days: int = 60, min_avg: float
 def seasonal_forecast(ledger: DataFrame, *, as_of, months: int = 24, horizon: int = 6) -> DataFrame:
     """Monthly forecasts from last year's same month (or the month number's
     average) grown by the mean month-over-month growth of the last six months.
-    The base is matched on month number, one row per forecast month."""
+    The base is matched on month number, one row per forecast month.
+
+    The charges are aggregated once, to one row per month; the pattern per
+    month number, the growth rate and last year's base are windows over
+    those few rows, so the export is scanned a single time."""
     as_of = as_date(as_of)
     monthly = (
         with_day(last_months(usage_rows(ledger), as_of, months))
@@ -129,27 +133,31 @@ def seasonal_forecast(ledger: DataFrame, *, as_of, months: int = 24, horizon: in
         .agg(F.round(F.sum(E), 2).alias("mc"))
         .withColumn("month_number", F.month("month"))
     )
-    pattern = monthly.groupBy("month_number").agg(
-        F.avg("mc").alias("_avg"), F.stddev_samp(F.col("mc").cast("double")).alias("_sd")
-    )
-    w = Window.orderBy("month")
-    prev_mc = F.lag("mc").over(w)
-    prev_month = F.lag("month").over(w)
-    pairs = monthly.select("month", "mc", prev_mc.alias("_pmc"), prev_month.alias("_pm")).filter(
-        (F.col("_pm") == F.add_months("month", -1)) & (F.col("month") >= F.lit(add_months(as_of, -6)))
+    by_number = Window.partitionBy("month_number")
+    in_order = Window.orderBy("month")
+    prev_mc = F.lag("mc").over(in_order)
+    consecutive = (F.lag("month").over(in_order) == F.add_months("month", -1)) & (
+        F.col("month") >= F.lit(add_months(as_of, -6))
     )
-    growth = pairs.agg(
-        F.avg(F.try_divide((F.col("mc") - F.col("_pmc")).cast("double"), F.nullif(F.col("_pmc").cast("double"), F.lit(0.0)))).alias("gr")
+    rate = F.when(
+        consecutive, F.try_divide((F.col("mc") - prev_mc).cast("double"), F.nullif(prev_mc.cast("double"), F.lit(0.0)))
     )
     base_year = add_months(as_of, -12).year
-    last_year = monthly.filter(F.year("month") == base_year).select("month_number", F.col("mc").alias("_ly"))
-    steps = growth.select("gr", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")).select(
-        "gr",
-        "k",
-        F.trunc(F.add_months(F.lit(as_of), F.col("k")), "month").alias("forecast_month"),
-        F.month(F.add_months(F.lit(as_of), F.col("k"))).alias("month_number"),
+    rows = monthly.select(
+        "month_number",
+        F.avg("mc").over(by_number).alias("_avg"),
+        F.stddev_samp(F.col("mc").cast("double")).over(by_number).alias("_sd"),
+        F.max(F.when(F.year("month") == base_year, F.col("mc"))).over(by_number).alias("_ly"),
+        rate.alias("_rate"),
+    ).withColumn("gr", F.avg("_rate").over(Window.partitionBy()))
+    pattern = rows.groupBy("month_number").agg(
+        F.first("_avg").alias("_avg"), F.first("_sd").alias("_sd"), F.first("_ly").alias("_ly"), F.first("gr").alias("gr")
+    )
+    steps = pattern.sparkSession.createDataFrame(
+        [(k, first_of_month(add_months(as_of, k)), add_months(as_of, k).month) for k in range(1, horizon + 1)],
+        "k int, forecast_month date, month_number int",
     )
-    j = steps.join(pattern, "month_number", "inner").join(last_year, "month_number", "left")
+    j = F.broadcast(steps).join(pattern, "month_number", "inner")
     base = F.coalesce(F.col("_ly"), F.col("_avg")).cast("double")
     return j.select(
         "forecast_month",

@@ -69,28 +69,24 @@ def anomaly_resources(ledger: DataFrame, *, as_of, days: int = 30, recent_days:
     its resources.
 
     The flagged pairs are at most (services x recent days) rows; their count
-    is checked once, and below the broadcast bound they (and the per-pair
-    totals, which have no more rows) are broadcast, so the charges are
-    filtered and joined without being shuffled on a possibly hot service-day.
-    Above the bound Spark plans shuffle joins, which adaptive execution
-    splits when a key is skewed.
+    is checked once, and below the broadcast bound they are broadcast to the
+    charges before the per-resource sums (combined map-side), so no hot
+    service-day is gathered into one task. Above the bound Spark plans a shuffle join, which
+    adaptive execution splits when a key is skewed.
     """
     as_of = as_date(as_of)
-    flagged = reports.cost_anomalies(ledger, as_of=as_of, days=days, recent_days=recent_days).select(
-        "usage_date", "ServiceName"
+    flagged = reports.flagged_service_days(ledger, as_of=as_of, days=days, recent_days=recent_days).select(
+        "usage_date", "ServiceName", "_day_total"
     )
     recent = with_day(last_days(usage_rows(ledger), as_of, recent_days)).withColumnRenamed(DAY, "usage_date")
-    small = row_count_once(flagged) <= DEFAULT_MAX_ROWS
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    hits = recent.join(side(flagged), ["usage_date", "ServiceName"], "left_semi")
-    per_res = hits.groupBy("usage_date", "ServiceName", "ResourceId").agg(
+    # The day's total travels with the flag: the join keeps only charges of
+    # flagged service-days, and the total is a grouping column that the
+    # service-day determines, so the flags are computed once.
+    side = F.broadcast(flagged) if row_count_once(flagged) <= DEFAULT_MAX_ROWS else flagged
+    hits = recent.join(side, ["usage_date", "ServiceName"], "inner")
+    j = hits.groupBy("usage_date", "ServiceName", "ResourceId", "_day_total").agg(
         F.sum(E).alias("_e"), F.count(F.lit(1)).alias("charge_count")
     )
-    totals = per_res.groupBy("usage_date", "ServiceName").agg(F.sum("_e").alias("_day_total"))
-    j = per_res.join(side(totals), ["usage_date", "ServiceName"], "inner")
     return j.select(
         "usage_date",
         "ServiceName",

@@ -277,17 +277,20 @@ def credit_analysis(ledger: DataFrame, *, as_of, months: int = 12, with_average:
 
 
 def daily_service_cost(ledger: DataFrame, *, as_of, days: int) -> DataFrame:
-    """Usage cost per service and day, rounded to cents (``daily_cost``)."""
+    """Usage cost per service and day: ``daily_cost`` rounded to cents and
+    ``_day_total`` exact."""
     return _usage_days(ledger, as_of, days).groupBy(F.col(DAY).alias("usage_date"), "ServiceName").agg(
-        F.round(F.sum(E), 2).alias("daily_cost")
-    )
+        F.sum(E).alias("_day_total")
+    ).withColumn("daily_cost", F.round("_day_total", 2))
 
 
-def cost_anomalies(ledger: DataFrame, *, as_of, days: int = 30, recent_days: int = 7, threshold: float = 1.5) -> DataFrame:
-    """Service-days of the last ``recent_days`` whose usage cost is more than
-    ``threshold`` sample standard deviations above the service's mean daily
-    cost over ``days``. Days without rows are absent, not zero; only rises
-    are flagged."""
+def flagged_service_days(
+    ledger: DataFrame, *, as_of, days: int = 30, recent_days: int = 7, threshold: float = 1.5
+) -> DataFrame:
+    """The anomalous service-days with their z-score ``_z``, the service's
+    mean ``_m`` and the day's exact usage cost ``_day_total``.
+
+    The windows run per service over at most ``days + 1`` daily rows."""
     as_of = as_of_date(as_of)
     daily = daily_service_cost(ledger, as_of=as_of, days=days)
     w = Window.partitionBy("ServiceName")
@@ -297,10 +300,19 @@ def cost_anomalies(ledger: DataFrame, *, as_of, days: int = 30, recent_days: int
         "usage_date",
         "ServiceName",
         "daily_cost",
+        "_day_total",
         m.alias("_m"),
         F.try_divide(F.col("daily_cost").cast("double") - m.cast("double"), F.nullif(s, F.lit(0.0))).alias("_z"),
     )
-    recent = scored.filter((F.col("usage_date") >= F.lit(as_of - dt.timedelta(days=recent_days))) & (F.col("_z") > threshold))
+    return scored.filter((F.col("usage_date") >= F.lit(as_of - dt.timedelta(days=recent_days))) & (F.col("_z") > threshold))
+
+
+def cost_anomalies(ledger: DataFrame, *, as_of, days: int = 30, recent_days: int = 7, threshold: float = 1.5) -> DataFrame:
+    """Service-days of the last ``recent_days`` whose usage cost is more than
+    ``threshold`` sample standard deviations above the service's mean daily
+    cost over ``days``. Days without rows are absent, not zero; only rises
+    are flagged."""
+    recent = flagged_service_days(ledger, as_of=as_of, days=days, recent_days=recent_days, threshold=threshold)
     return recent.select(
         "usage_date",
         "ServiceName",
