@@ -51,3 +51,47 @@ class RunSettings:
             api_domain=str(get("apiDomain", base.api_domain)),
             ledger_path=str(get("ledgerPath", base.ledger_path)),
         )
+
+
+# Bytes of shuffle data each task should handle; adaptive execution merges
+# smaller partitions up to this size and splits skewed ones down to it.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int | None = None) -> dict[str, str]:
+    """Spark settings for running the jobs on a large cluster.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed join
+    and rebalance partitions (one project or day may hold a large share of
+    the rows) and turns joins with a small runtime side into broadcasts.
+    ``spark.sql.shuffle.partitions`` is sized from the input so that each
+    partition starts near ``TARGET_PARTITION_BYTES`` before coalescing.
+    Settings the session already has are not meant to be overridden; see
+    :func:`apply_cluster_conf`.
+    """
+    conf = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.parquet.aggregatePushdown": "false",
+    }
+    if input_bytes:
+        conf["spark.sql.shuffle.partitions"] = str(max(200, -(-int(input_bytes) // TARGET_PARTITION_BYTES)))
+    return conf
+
+
+def apply_cluster_conf(spark: SparkSession, input_bytes: int | None = None) -> dict[str, str]:
+    """Set :func:`cluster_conf` on ``spark`` for every key it has not set
+    explicitly; returns what was set."""
+    applied = {}
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    for key, value in cluster_conf(input_bytes).items():
+        if key not in explicit:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

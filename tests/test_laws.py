@@ -115,3 +115,12 @@ def test_checks_hold_on_the_sample(spark, sf001):
     }
     credits = checks.check_credits(led, as_of=s.as_of).collect()
     assert all(r.total_credit_amount <= 0 for r in credits if r.total_credit_amount is not None)
+
+
+def test_cluster_conf_sizes_shuffle_from_input(spark):
+    from costlake.settings import TARGET_PARTITION_BYTES, cluster_conf
+
+    conf = cluster_conf(100 * 1024**4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // TARGET_PARTITION_BYTES
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(cluster_conf(1)["spark.sql.shuffle.partitions"]) == 200
