@@ -30,3 +30,11 @@ def has_tag_key(keys: Iterable[str], tags: str = "Tags") -> Column:
     """True when any element's key is one of ``keys`` (never NULL)."""
     keys = list(keys)
     return F.coalesce(F.exists(F.col(tags), lambda t: t["key"].isin(keys)), F.lit(False))
+
+
+def tag_pairs(keys: Iterable[str], tags: str = "Tags", distinct: bool = False) -> Column:
+    """``(key, value)`` of the elements whose key is one of ``keys``. With
+    ``distinct`` a pair that several sources (or a repeated label) carry on
+    one row appears once, so the row's cost is counted once for it."""
+    pairs = F.transform(tags_with_keys(keys, tags), lambda t: F.struct(t["key"].alias("key"), t["value"].alias("value")))
+    return F.array_distinct(pairs) if distinct else pairs

@@ -66,17 +66,19 @@ def resource_type_pattern(api_domain: str = DEFAULT_API_DOMAIN) -> str:
 # ---------------------------------------------------------------- price tiers
 
 
-def price_tiers(prices: DataFrame, price_date: dt.date | str) -> DataFrame:
+def price_tiers(prices: DataFrame, price_date: dt.date | str, dedupe: bool = False) -> DataFrame:
     """One row per SKU and tier of the snapshot exported on ``price_date`` (UTC).
 
     SKUs with an empty or NULL tier list give no row; a SKU listed twice gives
-    its tiers twice. The date filter is a timestamp range, so it reaches the scan.
+    its tiers twice, which repeats its charges in the ledger. With ``dedupe``
+    each SKU and tier start keeps one row, the lowest listed amount (and that
+    row's category). The date filter is a timestamp range, so it reaches the scan.
     """
     day = as_date(price_date)
     snap = prices.filter(
         (F.col("export_time") >= ts_lit(day)) & (F.col("export_time") < ts_lit(day + dt.timedelta(days=1)))
     )
-    return snap.select(
+    tiers = snap.select(
         F.col("sku.id").alias("sku_id"),
         F.col("product_taxonomy"),
         F.explode(F.col("list_price.tiered_rates")).alias("tier"),
@@ -86,6 +88,17 @@ def price_tiers(prices: DataFrame, price_date: dt.date | str) -> DataFrame:
         F.col("tier.account_currency_amount").cast(MONEY).alias("account_currency_amount"),
         "product_taxonomy",
     )
+    if not dedupe:
+        return tiers
+    cheapest = F.min_by(
+        F.struct("account_currency_amount", "product_taxonomy"),
+        F.struct(F.col("account_currency_amount").isNull(), "account_currency_amount", F.to_json("product_taxonomy")),
+    )
+    return (
+        tiers.groupBy("sku_id", "start_usage_amount")
+        .agg(cheapest.alias("_t"))
+        .select("sku_id", "start_usage_amount", "_t.account_currency_amount", "_t.product_taxonomy")
+    )
 
 
 # ------------------------------------------------------------ stage columns

@@ -31,7 +31,7 @@ from ..functions.dates import (
     between_days,
 )
 from ..functions.money import pct, rnd
-from ..functions.tags import TEAM_KEYS, tags_with_keys
+from ..functions.tags import TEAM_KEYS, tag_pairs
 from ..operators.series import B, DAY, E, QTY, day_col, month_col, usage_rows, with_day
 
 
@@ -49,34 +49,56 @@ def daily_usage_cost(ledger: DataFrame, start: dt.date, end_exclusive: dt.date)
     )
 
 
-def trend_fit(daily: DataFrame, origin: dt.date) -> DataFrame:
-    """One row: mean daily cost ``ybar`` and slope ``g = sum(x*y)/sum(x*x)``
-    with ``x`` = days since ``origin``. The slope is through the origin, not a
-    least-squares line, so a flat series still shows growth; it is kept so
-    forecasts stay comparable with the established FinOps reports."""
+TRENDS = ("origin", "ols")
+
+
+def trend_fit(daily: DataFrame, origin: dt.date, trend: str = "origin", at: dt.date | None = None) -> DataFrame:
+    """One row: mean daily cost ``ybar``, slope ``g`` and ``level``, the
+    fitted cost on day ``at`` (so day ``at + k`` costs ``level + g*k``), with
+    ``x`` = days since ``origin``.
+
+    ``trend="origin"`` (the default) takes ``g = sum(x*y)/sum(x*x)``, a slope
+    through the origin, and ``level = ybar``: a flat series still shows
+    growth, and this is kept so forecasts stay comparable with the
+    established FinOps reports. ``trend="ols"`` fits a least-squares line,
+    whose level is its value at ``at``; a flat series then stays flat."""
+    if trend not in TRENDS:
+        raise ValueError(f"trend must be one of {TRENDS}, not {trend!r}")
     x = _days_from(origin).cast("double")
     y = F.col("y").cast("double")
     # ``ybar`` is the exact decimal mean, for display; ``ybar_d`` the same
     # mean in double precision for the forecast arithmetic (a decimal mean of
     # cents keeps only six places).
-    return daily.agg(
+    if trend == "origin":
+        g = F.try_divide(F.sum(x * y), F.nullif(F.sum(x * x), F.lit(0.0)))
+    else:
+        g = F.regr_slope(y, x)
+    fit = daily.agg(
         F.avg("y").alias("ybar"),
         F.avg(y).alias("ybar_d"),
-        F.try_divide(F.sum(x * y), F.nullif(F.sum(x * x), F.lit(0.0))).alias("g"),
+        F.avg(x).alias("_xbar"),
+        g.alias("g"),
         F.count(F.lit(1)).alias("n_days"),
     )
+    if trend == "origin":
+        level = F.col("ybar_d")
+    else:
+        x_at = float(((at or origin) - origin).days)
+        level = F.col("ybar_d") + F.col("g") * (F.lit(x_at) - F.col("_xbar"))
+    return fit.withColumn("level", level).drop("_xbar")
 
 
-def linear_forecast(ledger: DataFrame, *, as_of, days: int = 90, horizon: int = 90) -> DataFrame:
-    """Daily cost ``ybar + g*k`` for ``k = 0..horizon`` from ``as_of``,
-    summed by calendar month (``days_in_month`` counts forecast days)."""
+def linear_forecast(ledger: DataFrame, *, as_of, days: int = 90, horizon: int = 90, trend: str = "origin") -> DataFrame:
+    """Daily cost ``level + g*k`` for ``k = 0..horizon`` from ``as_of``,
+    summed by calendar month (``days_in_month`` counts forecast days); see
+    :func:`trend_fit` for the two trends."""
     as_of = as_date(as_of)
     start = as_of - dt.timedelta(days=days)
-    fit = trend_fit(daily_usage_cost(ledger, start, as_of), start)
+    fit = trend_fit(daily_usage_cost(ledger, start, as_of), start, trend=trend, at=as_of)
     k = F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("k")
-    days_out = fit.select("ybar_d", "g", k).select(
+    days_out = fit.select("level", "g", k).select(
         F.date_add(F.lit(as_of), F.col("k")).alias("_d"),
-        (F.col("ybar_d") + F.col("g") * F.col("k")).alias("_c"),
+        (F.col("level") + F.col("g") * F.col("k")).alias("_c"),
     )
     return (
         days_out.groupBy(F.trunc("_d", "month").alias("forecast_month"))
@@ -339,14 +361,25 @@ def budget_runway(
 
 
 def team_forecast(
-    ledger: DataFrame, *, as_of, days: int = 90, keys: Sequence[str] = TEAM_KEYS, min_days: int = 30, min_avg: float = 1
+    ledger: DataFrame,
+    *,
+    as_of,
+    days: int = 90,
+    keys: Sequence[str] = TEAM_KEYS,
+    min_days: int = 30,
+    min_avg: float = 1,
+    dedupe_tags: bool = False,
 ) -> DataFrame:
     """Next month and quarter of usage cost per team (or department, project,
     cost-center) tag value, from the through-origin trend of its daily cost,
-    with a one-standard-deviation band that ignores the trend."""
+    with a one-standard-deviation band that ignores the trend. A row whose
+    sources repeat a key and value counts once per copy, unless
+    ``dedupe_tags`` counts it once."""
     as_of = as_date(as_of)
     start = as_of - dt.timedelta(days=days)
-    d = with_day(closed_days(usage_rows(ledger), as_of, days)).withColumn("_tag", F.explode(tags_with_keys(keys)))
+    d = with_day(closed_days(usage_rows(ledger), as_of, days)).withColumn(
+        "_tag", F.explode(tag_pairs(keys, distinct=dedupe_tags))
+    )
     daily = d.groupBy(F.col("_tag.key").alias("tag_key"), F.col("_tag.value").alias("team_name"), DAY).agg(
         F.round(F.sum(E), 2).alias("y")
     )

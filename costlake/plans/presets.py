@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, as_date, first_of_month, last_days, on_or_after
 from ..functions.money import rnd
+from ..functions.tags import tag_pairs
 from ..operators.series import DAY, E, usage_rows, with_day
 from . import forecasts, reports
 
@@ -88,18 +89,20 @@ def find_cost_anomalies(ledger: DataFrame, *, as_of, lookback_days: int = 30, re
     return reports.cost_anomalies(ledger, as_of=as_of, days=lookback_days, recent_days=recent_days)
 
 
-def forecast_next_month(ledger: DataFrame, *, as_of, history_days: int = 90) -> DataFrame:
-    """Next calendar month's usage cost from the through-origin trend of the
-    last ``history_days`` complete days; day offsets count from ``as_of``."""
+def forecast_next_month(ledger: DataFrame, *, as_of, history_days: int = 90, trend: str = "origin") -> DataFrame:
+    """Next calendar month's usage cost from the trend of the last
+    ``history_days`` complete days; day offsets count from ``as_of``.
+    ``trend="ols"`` uses a least-squares line instead of the slope through
+    the origin (see :func:`costlake.plans.forecasts.trend_fit`)."""
     _positive("history_days", history_days)
     as_of = as_date(as_of)
     start = as_of - dt.timedelta(days=history_days)
-    fit = forecasts.trend_fit(forecasts.daily_usage_cost(ledger, start, as_of), start)
+    fit = forecasts.trend_fit(forecasts.daily_usage_cost(ledger, start, as_of), start, trend=trend, at=as_of)
     nxt = add_months(first_of_month(as_of), 1)
     nxt_end = add_months(nxt, 1)
     offsets = F.sequence(F.lit((nxt - as_of).days), F.lit((nxt_end - as_of).days - 1))
-    per_day = fit.select("ybar", "ybar_d", "g", F.explode(offsets).alias("k")).select(
-        "ybar", "g", (F.col("ybar_d") + F.col("g") * F.col("k")).alias("_c")
+    per_day = fit.select("ybar", "level", "g", F.explode(offsets).alias("k")).select(
+        "ybar", "g", (F.col("level") + F.col("g") * F.col("k")).alias("_c")
     )
     return per_day.groupBy().agg(
         F.round(F.sum("_c"), 2).alias("forecasted_cost"),
@@ -128,13 +131,16 @@ def find_untagged_resources(ledger: DataFrame, *, as_of, days_back: int = 7) ->
     return reports.untagged_resources(ledger, as_of=as_of, days=days_back)
 
 
-def get_cost_by_tag(ledger: DataFrame, *, as_of, tag_key: str = "team", days_back: int = 30) -> DataFrame:
+def get_cost_by_tag(
+    ledger: DataFrame, *, as_of, tag_key: str = "team", days_back: int = 30, dedupe_tags: bool = False
+) -> DataFrame:
     """Usage cost per value of one tag key across all tag sources (a row whose
-    label and project label both carry the value counts twice)."""
+    label and project label both carry the value counts twice, unless
+    ``dedupe_tags`` counts each row once per value)."""
     _text("tag_key", tag_key)
     _positive("days_back", days_back)
     d = with_day(last_days(usage_rows(ledger), as_date(as_of), days_back)).withColumn(
-        "_tag", F.explode(F.filter("Tags", lambda t: t["key"] == F.lit(tag_key)))
+        "_tag", F.explode(tag_pairs([tag_key], distinct=dedupe_tags))
     )
     g = d.groupBy(F.col("_tag.key").alias("tag_key"), F.col("_tag.value").alias("tag_value")).agg(
         F.count_distinct("ResourceId").alias("tagged_resources"),

@@ -45,7 +45,7 @@ def ledger_from(
     """The ledger of ``billing_df`` priced from the folder's price snapshot."""
     return build_ledger(
         billing_df,
-        price_tiers(prices(spark, tables_dir), settings.price_date),
+        price_tiers(prices(spark, tables_dir), settings.price_date, dedupe=settings.dedupe_prices),
         regions(spark, tables_dir),
         account_id=settings.account_id,
         provider=settings.provider,

@@ -31,12 +31,14 @@ class RunSettings:
     # A stored gross ledger (see ``materialize_ledger``) that reports read
     # instead of normalising the billing export again; empty for none.
     ledger_path: str = ""
+    # Keep one price row per SKU and tier when the snapshot lists a SKU twice.
+    dedupe_prices: bool = False
 
     @classmethod
     def from_conf(cls, spark: SparkSession) -> RunSettings:
         """Defaults overridden by ``costlake.asOf``, ``costlake.priceDate``,
-        ``costlake.accountId``, ``costlake.provider``, ``costlake.apiDomain``
-        and ``costlake.ledgerPath``."""
+        ``costlake.accountId``, ``costlake.provider``, ``costlake.apiDomain``,
+        ``costlake.ledgerPath`` and ``costlake.dedupePrices``."""
         base = cls()
 
         def get(key: str, default):
@@ -50,6 +52,7 @@ class RunSettings:
             provider=str(get("provider", base.provider)),
             api_domain=str(get("apiDomain", base.api_domain)),
             ledger_path=str(get("ledgerPath", base.ledger_path)),
+            dedupe_prices=str(get("dedupePrices", base.dedupe_prices)).lower() == "true",
         )
 
 

@@ -124,3 +124,47 @@ def test_cluster_conf_sizes_shuffle_from_input(spark):
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // TARGET_PARTITION_BYTES
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(cluster_conf(1)["spark.sql.shuffle.partitions"]) == 200
+
+
+def test_least_squares_trend_keeps_a_flat_series_flat(spark):
+    as_of = dt.date(2025, 12, 30)
+    led = ledger_of(spark, daily_usage(days_before(as_of, 90), 100.0))
+    r = presets.forecast_next_month(led, as_of=as_of, trend="ols").collect()[0]
+    assert r.daily_growth_rate == 0.0 and r.forecasted_cost == 3100.0
+    lin = forecasts.linear_forecast(led, as_of=as_of, trend="ols").collect()
+    assert sum(x.forecasted_cost for x in lin) == pytest.approx(9100.0)
+
+
+def test_least_squares_trend_follows_a_line(spark):
+    as_of = dt.date(2025, 12, 30)
+    days = days_before(as_of, 60)
+    rows = [r for d in days for r in daily_usage([d], 200.0 - 2.0 * (as_of - d).days)]
+    led = ledger_of(spark, rows)
+    r = presets.forecast_next_month(led, as_of=as_of, trend="ols").collect()[0]
+    assert r.daily_growth_rate == pytest.approx(2.0)
+    # Day as_of + k costs 200 + 2k; January 2026 is k = 2..32.
+    assert r.forecasted_cost == pytest.approx(sum(200.0 + 2.0 * k for k in range(2, 33)))
+
+
+def test_dedupe_tags_counts_a_row_once_per_value(spark):
+    from builders import charge
+
+    row = charge(labels=[{"key": "team", "value": "core"}], credits=None)
+    led = ledger_of(spark, [row])
+    as_of = dt.date(2025, 12, 5)
+    twice = presets.get_cost_by_tag(led, as_of=as_of, tag_key="team").collect()
+    once = presets.get_cost_by_tag(led, as_of=as_of, tag_key="team", dedupe_tags=True).collect()
+    assert [(r.tag_value, r.total_cost) for r in twice] == [("core", 20.0)]
+    assert [(r.tag_value, r.total_cost) for r in once] == [("core", 10.0)]
+
+
+def test_dedupe_prices_keeps_one_row_per_tier(spark):
+    from builders import charge, price_row
+
+    prices = [price_row("SKU-1", [(0.0, 0.7)], taxonomy=["B"]), price_row("SKU-1", [(0.0, 0.6)], taxonomy=["A"])]
+    from costlake.operators.ledger import price_tiers
+    from builders import prices_df
+
+    tiers = price_tiers(prices_df(spark, prices), dt.date(2025, 12, 15), dedupe=True).collect()
+    assert [(t.sku_id, float(t.account_currency_amount), t.product_taxonomy) for t in tiers] == [("SKU-1", 0.6, ["A"])]
+    assert len(ledger_of(spark, [charge()], prices).collect()) == 2
