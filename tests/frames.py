@@ -17,9 +17,11 @@ import duckdb
 TABLES = ("billing_export", "price_export", "monthly_budgets", "region_catalog")
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(tables_dir: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the exports as views; the statements must not
+    depend on the session's ``time_zone``."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

@@ -35,3 +35,14 @@ def test_matches_statement_on_odd_rows(spark, odd, name):
 def test_every_statement_names_a_job():
     missing = [n for n in STATEMENTS if not hasattr(jobs, n)]
     assert not missing
+
+
+ZONE_SENSITIVE = ["build_gross_ledger", "check_freshness", "hourly_pattern", "daily_trend", "quarterly_forecast", "ml_features_export"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_statements_do_not_depend_on_the_session_zone(spark, odd, name):
+    con = frames.duck(odd, "Asia/Kolkata")
+    cols, got = frames.spark_rows(getattr(jobs, name)(spark, odd))
+    _, want = frames.duck_rows(con, STATEMENTS[name])
+    assert not frames.diff(got, want, columns=cols)
