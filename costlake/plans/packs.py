@@ -132,7 +132,7 @@ def report_pack(
 # --------------------------------------------------------- validation
 
 
-def _verdict(name: str, df: DataFrame, passed, detail) -> DataFrame:
+def _outcome(name: str, df: DataFrame, passed, detail) -> DataFrame:
     return df.agg(passed.alias("passed"), detail.alias("detail")).select(
         F.lit(name).alias("check"), F.coalesce(F.col("passed"), F.lit(False)).alias("passed"), F.col("detail")
     )
@@ -140,7 +140,7 @@ def _verdict(name: str, df: DataFrame, passed, detail) -> DataFrame:
 
 def _has_rows(name: str, df: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
-    return _verdict(name, df, n > 0, F.concat(n.cast("string"), F.lit(" rows")))
+    return _outcome(name, df, n > 0, F.concat(n.cast("string"), F.lit(" rows")))
 
 
 def deployment_validation(
@@ -155,8 +155,8 @@ def deployment_validation(
     """Run the twenty ledger and source checks and say which pass.
 
     The last 90 days of the ledger are written once to ``work_dir``; every
-    check reads that slice. Each verdict is one aggregate row, and the rows
-    are unioned, so nothing but the verdicts reaches the driver.
+    check reads that slice. Each outcome is one aggregate row, and the rows
+    are unioned, so nothing but the outcomes reaches the Spark driver.
     """
     as_of = as_date(as_of)
     sl = write_slice(ledger, as_of - dt.timedelta(days=90), os.path.join(work_dir, "_ledger_slice"))
@@ -164,13 +164,13 @@ def deployment_validation(
     rows = c.check_row_counts(sl, as_of=as_of)
     span = F.datediff(F.max("usage_date"), F.min("usage_date")) + 1
     out = [
-        _verdict(
+        _outcome(
             "check_row_counts",
             rows,
             (F.count(F.lit(1)) == span) & (F.min("total_effective_cost") > 0),
             F.concat(F.count(F.lit(1)).cast("string"), F.lit(" days, minimum cost "), F.min("total_effective_cost").cast("string")),
         ),
-        _verdict(
+        _outcome(
             "reconcile_costs",
             c.reconcile_costs(sl, billing, as_of=as_of),
             F.max(F.greatest(F.abs("cost_difference"), F.abs("effective_cost_difference"))) < 0.01,
@@ -190,10 +190,10 @@ def deployment_validation(
         "null_billing_start",
     ]
     total_nulls = sum((F.first(n) for n in required), F.lit(0))
-    out.append(_verdict("check_field_population", pop, total_nulls == 0, F.concat(total_nulls.cast("string"), F.lit(" NULLs in required fields"))))
+    out.append(_outcome("check_field_population", pop, total_nulls == 0, F.concat(total_nulls.cast("string"), F.lit(" NULLs in required fields"))))
     cats = c.check_charge_categories(sl, as_of=as_of)
     out.append(
-        _verdict(
+        _outcome(
             "check_charge_categories",
             cats,
             (F.max_by("ChargeCategory", "total_cost") == "usage")
@@ -203,7 +203,7 @@ def deployment_validation(
     )
     pcats = c.check_pricing_categories(sl, as_of=as_of)
     out.append(
-        _verdict(
+        _outcome(
             "check_pricing_categories",
             pcats,
             F.count_if(~F.coalesce(F.col("PricingCategory").isin("standard", "committed"), F.lit(False))) == 0,
@@ -213,7 +213,7 @@ def deployment_validation(
     out.append(_has_rows("check_top_services", c.check_top_services(sl, as_of=as_of)))
     regions = c.check_regions(sl, as_of=as_of)
     out.append(
-        _verdict(
+        _outcome(
             "check_regions",
             regions,
             F.count_if(F.col("RegionName").isNotNull()) > 0,
@@ -223,7 +223,7 @@ def deployment_validation(
     out.append(_has_rows("sample_charges", c.sample_charges(sl, as_of=as_of)))
     com = c.check_commitments(sl, as_of=as_of)
     out.append(
-        _verdict(
+        _outcome(
             "check_commitments",
             com,
             F.count_if(~F.col("CommitmentDiscountCategory").isin("Spend", "Usage")) == 0,
@@ -232,23 +232,23 @@ def deployment_validation(
     )
     cr = c.check_credits(sl, as_of=as_of)
     out.append(
-        _verdict("check_credits", cr, F.count_if(F.col("total_credit_amount") > 0) == 0, F.concat(F.lit("largest daily credit total "), F.max("total_credit_amount").cast("string")))
+        _outcome("check_credits", cr, F.count_if(F.col("total_credit_amount") > 0) == 0, F.concat(F.lit("largest daily credit total "), F.max("total_credit_amount").cast("string")))
     )
     tags = c.check_tags(sl, as_of=as_of)
     out.append(
-        _verdict("check_tags", tags, F.count_distinct("tag_type") == 4, F.concat_ws(",", F.collect_list("tag_type")))
+        _outcome("check_tags", tags, F.count_distinct("tag_type") == 4, F.concat_ws(",", F.collect_list("tag_type")))
     )
     fr = c.check_freshness(sl, as_of=as_of)
-    out.append(_verdict("check_freshness", fr, F.first("days_lag") <= 2, F.concat(F.lit("lag "), F.first("days_lag").cast("string"), F.lit(" days"))))
+    out.append(_outcome("check_freshness", fr, F.first("days_lag") <= 2, F.concat(F.lit("lag "), F.first("days_lag").cast("string"), F.lit(" days"))))
     out.append(_has_rows("check_resource_types", c.check_resource_types(sl, as_of=as_of)))
     cur = c.check_currencies(sl, as_of=as_of)
-    out.append(_verdict("check_currencies", cur, F.count(F.lit(1)) >= 1, F.concat_ws(",", F.collect_list("BillingCurrency"))))
+    out.append(_outcome("check_currencies", cur, F.count(F.lit(1)) >= 1, F.concat_ws(",", F.collect_list("BillingCurrency"))))
     out.append(_has_rows("monthly_service_cost", c.monthly_service_cost(sl, as_of=as_of)))
     yc = c.yesterday_row_count(sl, as_of=as_of)
-    out.append(_verdict("yesterday_row_count", yc, F.first("total_rows") > 0, F.concat(F.first("total_rows").cast("string"), F.lit(" rows"))))
+    out.append(_outcome("yesterday_row_count", yc, F.first("total_rows") > 0, F.concat(F.first("total_rows").cast("string"), F.lit(" rows"))))
     yp = c.yesterday_field_population(sl, as_of=as_of)
     out.append(
-        _verdict(
+        _outcome(
             "yesterday_field_population",
             yp,
             (F.first("null_effective_cost") == 0) & (F.first("null_charge_category") == 0),
@@ -257,9 +257,9 @@ def deployment_validation(
     )
     out.append(_has_rows("yesterday_sample", c.yesterday_sample(sl, as_of=as_of)))
     bp = c.check_billing_present(billing, as_of=as_of)
-    out.append(_verdict("check_billing_present", bp, F.first("row_count") > 0, F.concat(F.first("row_count").cast("string"), F.lit(" rows"))))
+    out.append(_outcome("check_billing_present", bp, F.first("row_count") > 0, F.concat(F.first("row_count").cast("string"), F.lit(" rows"))))
     pp = c.check_prices_present(prices, price_date=price_date)
-    out.append(_verdict("check_prices_present", pp, F.first("row_count") > 0, F.concat(F.first("row_count").cast("string"), F.lit(" rows"))))
+    out.append(_outcome("check_prices_present", pp, F.first("row_count") > 0, F.concat(F.first("row_count").cast("string"), F.lit(" rows"))))
     result = out[0]
     for f in out[1:]:
         result = result.unionByName(f)
