@@ -77,3 +77,27 @@ def test_csv_export_serialises_nested_columns(spark, sf0001, tmp_path):
     back = spark.read.option("header", True).csv(path)
     assert back.columns == ["ServiceName", "Tags", "x_Project"]
     assert back.count() == 5
+
+
+def test_json_lines_export_reads_to_the_same_ledger(spark, sf0001, tmp_path):
+    from costlake.sources.readers import read_billing
+
+    s = RunSettings()
+    path = str(tmp_path / "billing_json")
+    # Exports carry microseconds, so the file keeps all six digits.
+    tables.billing(spark, sf0001).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    from_json = tables.ledger_from(spark, read_billing(spark, path, "json"), sf0001, s)
+    from_parquet = tables.ledger(spark, sf0001, s)
+    assert from_json.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_json).count() == 0
+
+
+def test_registered_ledger_answers_parameterised_sql(spark, sf0001):
+    from costlake.plans import jobs
+
+    led = jobs.build_gross_ledger(spark, sf0001)
+    got = spark.sql(
+        "SELECT COUNT(*) AS n FROM cost_ledger WHERE ChargeCategory = :cat AND ServiceName = :svc",
+        args={"cat": "usage", "svc": "Compute Fabric"},
+    ).first().n
+    want = led.filter((F.col("ChargeCategory") == "usage") & (F.col("ServiceName") == "Compute Fabric")).count()
+    assert got == want > 0
