@@ -101,3 +101,18 @@ def test_registered_ledger_answers_parameterised_sql(spark, sf0001):
     ).first().n
     want = led.filter((F.col("ChargeCategory") == "usage") & (F.col("ServiceName") == "Compute Fabric")).count()
     assert got == want > 0
+
+
+def test_reports_on_a_stored_ledger_match_the_built_one(spark, sf0001):
+    from costlake.plans import jobs
+
+    stored = jobs.materialize_ledger(spark, sf0001)
+    path = stored.inputFiles()[0].rsplit("/charge_date=", 1)[0]
+    names = ["monthly_service_cost", "budget_runway", "check_freshness"]
+    built = {n: sorted(getattr(jobs, n)(spark, sf0001).collect()) for n in names}
+    spark.conf.set("costlake.ledgerPath", path)
+    try:
+        for n in names:
+            assert sorted(getattr(jobs, n)(spark, sf0001).collect()) == built[n], n
+    finally:
+        spark.conf.unset("costlake.ledgerPath")
