@@ -140,11 +140,18 @@ def service_forecast(ledger: DataFrame, *, as_of, days: int = 60, min_avg: float
     return st.select(*cols).orderBy(F.col("forecasted_monthly_cost").desc_nulls_last())
 
 
-def seasonal_forecast(ledger: DataFrame, *, as_of, months: int = 24, horizon: int = 6) -> DataFrame:
+def seasonal_forecast(
+    ledger: DataFrame, *, as_of, months: int = 24, horizon: int = 6, fan_out: bool = False
+) -> DataFrame:
     """Monthly forecasts from last year's same month (or the month number's
     average) grown by the mean month-over-month growth of the last six months.
     The base is matched on month number, one row per forecast month.
 
+    ``fan_out=True`` reproduces the original report's join, which never
+    matches the month: each forecast month is repeated once per month of
+    last year, with that month's cost as its base (up to 12 rows per
+    forecast month; the month number's average when last year is empty).
+
     The charges are aggregated once, to one row per month; the pattern per
     month number, the growth rate and last year's base are windows over
     those few rows, so the export is scanned a single time."""
@@ -170,16 +177,23 @@ def seasonal_forecast(ledger: DataFrame, *, as_of, months: int = 24, horizon: in
         F.avg("mc").over(by_number).alias("_avg"),
         F.stddev_samp(F.col("mc").cast("double")).over(by_number).alias("_sd"),
         F.max(F.when(F.year("month") == base_year, F.col("mc"))).over(by_number).alias("_ly"),
+        F.collect_list(F.when(F.year("month") == base_year, F.col("mc"))).over(Window.partitionBy()).alias("_ly_all"),
         rate.alias("_rate"),
     ).withColumn("gr", F.avg("_rate").over(Window.partitionBy()))
     pattern = rows.groupBy("month_number").agg(
-        F.first("_avg").alias("_avg"), F.first("_sd").alias("_sd"), F.first("_ly").alias("_ly"), F.first("gr").alias("gr")
+        F.first("_avg").alias("_avg"),
+        F.first("_sd").alias("_sd"),
+        F.first("_ly").alias("_ly"),
+        F.first("_ly_all").alias("_ly_all"),
+        F.first("gr").alias("gr"),
     )
     steps = pattern.sparkSession.createDataFrame(
         [(k, first_of_month(add_months(as_of, k)), add_months(as_of, k).month) for k in range(1, horizon + 1)],
         "k int, forecast_month date, month_number int",
     )
     j = F.broadcast(steps).join(pattern, "month_number", "inner")
+    if fan_out:
+        j = j.withColumn("_ly", F.explode_outer("_ly_all"))
     base = F.coalesce(F.col("_ly"), F.col("_avg")).cast("double")
     return j.select(
         "forecast_month",

@@ -168,3 +168,19 @@ def test_dedupe_prices_keeps_one_row_per_tier(spark):
     tiers = price_tiers(prices_df(spark, prices), dt.date(2025, 12, 15), dedupe=True).collect()
     assert [(t.sku_id, float(t.account_currency_amount), t.product_taxonomy) for t in tiers] == [("SKU-1", 0.6, ["A"])]
     assert len(ledger_of(spark, [charge()], prices).collect()) == 2
+
+
+def test_seasonal_fan_out_repeats_each_month_per_month_of_last_year(spark):
+    as_of = dt.date(2025, 12, 30)
+    days = [dt.date(2024, m, 10) for m in range(1, 13)] + [dt.date(2025, m, 10) for m in range(1, 13)]
+    rows = [r for i, d in enumerate(days) for r in daily_usage([d], 100.0 + i)]
+    led = ledger_of(spark, rows)
+    matched = forecasts.seasonal_forecast(led, as_of=as_of).collect()
+    assert [r.month_number for r in matched] == [1, 2, 3, 4, 5, 6]
+    fanned = forecasts.seasonal_forecast(led, as_of=as_of, fan_out=True).collect()
+    assert len(fanned) == 72
+    first = [r for r in fanned if r.month_number == 1]
+    assert len(first) == 12
+    # With the month matched, January's base is January 2024's cost (100).
+    g = matched[0].forecasted_cost / 100.0
+    assert sorted(r.forecasted_cost for r in first)[0] == pytest.approx(100.0 * g, abs=0.01)
