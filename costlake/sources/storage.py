@@ -28,16 +28,24 @@ def with_charge_date(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn(CHARGE_DATE, utc_date("ChargePeriodStart"))
 
 
-def _partitioned(ledger: DataFrame) -> DataFrame:
-    # Rebalance (not repartition) on the date: adaptive execution splits a
-    # heavy day into several files instead of sending it to one task.
-    return with_charge_date(ledger).hint("rebalance", CHARGE_DATE)
+def _partitioned(ledger: DataFrame, rebalance: bool) -> DataFrame:
+    """Add ``charge_date`` and, with ``rebalance``, shuffle the rows by it.
 
+    The rebalance (not ``repartition``) lets adaptive execution cut each date
+    into files of the advisory size and split a heavy day over several tasks.
+    Without it each task writes one file per charge date it holds: exports
+    come roughly in time order, but late rows and adjustments (days to weeks
+    after their usage) put dozens of dates in every scan split, so a large
+    ledger would be stored as millions of small files that every later read
+    must list and open. Skip it only for input already grouped by date."""
+    out = with_charge_date(ledger)
+    return out.hint("rebalance", CHARGE_DATE) if rebalance else out
 
-def materialize_ledger(ledger: DataFrame, path: str) -> str:
+
+def materialize_ledger(ledger: DataFrame, path: str, rebalance: bool = True) -> str:
     """Write the whole ledger to ``path``, partitioned by ``charge_date``,
     replacing whatever table was there (a rerun leaves the same rows)."""
-    _partitioned(ledger).write.mode("overwrite").partitionBy(CHARGE_DATE).parquet(path)
+    _partitioned(ledger, rebalance).write.mode("overwrite").partitionBy(CHARGE_DATE).parquet(path)
     return path
 
 
@@ -61,6 +69,7 @@ def refresh_ledger(
     build,
     path: str,
     exported_after: dt.date | dt.datetime,
+    rebalance: bool = True,
 ) -> str:
     """Rebuild, from all of their billing rows, the charge dates that
     received rows exported at or after ``exported_after``, and replace just
@@ -75,7 +84,7 @@ def refresh_ledger(
     dates = broadcast_if_small(touched_dates(billing, exported_after))
     rows = billing.join(dates, utc_date("usage_start_time") == F.col(CHARGE_DATE), "left_semi")
     (
-        _partitioned(build(rows))
+        _partitioned(build(rows), rebalance)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(CHARGE_DATE)

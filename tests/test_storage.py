@@ -30,6 +30,8 @@ def test_materialized_ledger_reads_back_equal(spark, sf0001, tmp_path):
     assert same_rows(storage.read_ledger(spark, path), storage.with_charge_date(led))
     storage.materialize_ledger(led, path)
     assert same_rows(storage.read_ledger(spark, path), storage.with_charge_date(led))
+    unshuffled = storage.materialize_ledger(led, str(tmp_path / "unshuffled"), rebalance=False)
+    assert same_rows(storage.read_ledger(spark, unshuffled), storage.with_charge_date(led))
 
 
 def test_refresh_equals_full_rebuild_and_is_idempotent(spark, sf0001, tmp_path):
