@@ -61,3 +61,46 @@ def test_stored_ledger_prunes_date_partitions(spark, sf0001, tmp_path):
     stored = storage.read_ledger(spark, path)
     text = plan(reports.cost_by_service(stored, as_of=s.as_of))
     assert re.search(r"PartitionFilters: \[.*charge_date.*\]", text)
+
+
+PASS_THROUGH = ("Sort", "Exchange", "Project", "Filter", "AQEShuffleRead", "ShuffleQueryStage", "WindowGroupLimit", "Window")
+
+
+def window_inputs(text: str) -> list[str]:
+    """For each Window node of a physical plan tree, the first operator below
+    it that is not a sort, exchange, projection, filter or another window."""
+    lines = [ln for ln in text.splitlines() if ln.strip()]
+
+    def node(ln: str) -> tuple[int, str]:
+        body = ln.lstrip(" :+-")
+        return len(ln) - len(body), body.split(" ")[0].split("(")[0]
+
+    found = []
+    for i, ln in enumerate(lines):
+        depth, name = node(ln)
+        if name != "Window":
+            continue
+        for nxt in lines[i + 1 :]:
+            d, n = node(nxt)
+            if d <= depth:
+                break
+            if not n.startswith(PASS_THROUGH):
+                found.append(n)
+                break
+    return found
+
+
+WINDOWED = [
+    "daily_trend", "cost_anomalies", "mom_growth", "pricing_mix", "untagged_resources", "cost_by_service",
+    "publisher_spend", "amortized_forecast", "forecast_amortized_costs", "get_daily_costs", "seasonal_forecast",
+    "quarterly_forecast", "get_month_over_month_growth", "anomaly_resources",
+]
+
+
+def test_windows_run_over_aggregated_rows_only(spark, sf0001):
+    for name in WINDOWED:
+        df = getattr(jobs, name)(spark, sf0001)
+        text = df._jdf.queryExecution().executedPlan().toString()
+        inputs = window_inputs(text)
+        assert inputs, name
+        assert all(n in ("HashAggregate", "ObjectHashAggregate", "SortAggregate") for n in inputs), (name, inputs)
