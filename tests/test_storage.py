@@ -118,3 +118,16 @@ def test_reports_on_a_stored_ledger_match_the_built_one(spark, sf0001):
             assert sorted(getattr(jobs, n)(spark, sf0001).collect()) == built[n], n
     finally:
         spark.conf.unset("costlake.ledgerPath")
+
+
+def test_stream_result_ignores_micro_batch_boundaries(spark, sf0001, tmp_path):
+    s = RunSettings()
+    billing = tables.billing(spark, sf0001)
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    billing.repartition(5).write.parquet(landing)
+
+    def build(df):
+        return tables.ledger_from(spark, df, sf0001, s)
+
+    result = run_stream_once(spark, landing, build, out, ckpt, max_files_per_trigger=1)
+    assert same_rows(result, storage.with_charge_date(tables.ledger(spark, sf0001, s)))
