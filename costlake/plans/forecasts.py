@@ -59,9 +59,8 @@ def trend_fit(daily: DataFrame, origin: dt.date, trend: str = "origin", at: dt.d
 
     ``trend="origin"`` (the default) takes ``g = sum(x*y)/sum(x*x)``, a slope
     through the origin, and ``level = ybar``: a flat series still shows
-    growth, and this is kept so forecasts stay comparable with the
-    established FinOps reports. ``trend="ols"`` fits a least-squares line,
-    whose level is its value at ``at``; a flat series then stays flat."""
+    growth. ``trend="ols"`` fits a least-squares line, whose level is its
+    value at ``at``; a flat series then stays flat."""
     if trend not in TRENDS:
         raise ValueError(f"trend must be one of {TRENDS}, not {trend!r}")
     x = _days_from(origin).cast("double")
@@ -147,10 +146,10 @@ def seasonal_forecast(
     average) grown by the mean month-over-month growth of the last six months.
     The base is matched on month number, one row per forecast month.
 
-    ``fan_out=True`` reproduces the original report's join, which never
-    matches the month: each forecast month is repeated once per month of
-    last year, with that month's cost as its base (up to 12 rows per
-    forecast month; the month number's average when last year is empty).
+    ``fan_out=True`` joins without matching the month: each forecast month
+    is repeated once per month of last year, with that month's cost as its
+    base (up to 12 rows per forecast month; the month number's average when
+    last year is empty).
 
     The charges are aggregated once, to one row per month; the pattern per
     month number, the growth rate and last year's base are windows over
