@@ -131,3 +131,15 @@ def test_stream_result_ignores_micro_batch_boundaries(spark, sf0001, tmp_path):
 
     result = run_stream_once(spark, landing, build, out, ckpt, max_files_per_trigger=1)
     assert same_rows(result, storage.with_charge_date(tables.ledger(spark, sf0001, s)))
+
+
+def test_json_and_parquet_report_exports_round_trip(spark, sf0001, tmp_path):
+    from costlake.plans import reports
+
+    s = RunSettings()
+    rep = reports.spend_overview(tables.ledger(spark, sf0001, s), as_of=s.as_of)
+    want = sorted(rep.collect())
+    for fmt in ("json", "parquet"):
+        path = export_report(rep, str(tmp_path / fmt), fmt)
+        back = spark.read.schema(rep.schema).format(fmt).load(path)
+        assert sorted(back.collect()) == want, fmt
