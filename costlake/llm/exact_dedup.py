@@ -164,19 +164,27 @@ def find_copies(rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
     return (out if repeats is None else out.unionByName(repeats)).drop("row", "keep_row")
 
 
+def keep_winners(docs: DataFrame, winners: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id and text digest are in ``winners``
+    (``id``, ``digest``), all columns kept; of rows equal in both, one stays."""
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("digest")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    rows = docs.select(whole, F.col(id_col).cast("long").alias("id"), digest)
+    won = rows.join(winners, (rows["digest"] == winners["digest"]) & rows["id"].eqNullSafe(winners["id"]), "left_semi")
+    # Only ids that occur more than once can leave repeated rows; the others needn't be grouped.
+    repeated = docs.groupBy(F.col(id_col).cast("long").alias("id")).count().filter("count > 1").select("id")
+    repeated = stored(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return won.select("doc.*")
+    same = won["id"].eqNullSafe(repeated["id"])
+    first = won.join(repeated, same, "left_semi").groupBy("id", "digest").agg(F.first("doc").alias("doc"))
+    return won.join(repeated, same, "left_anti").select("doc.*").unionByName(first.select("doc.*"))
+
+
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without exact copies, all columns kept. Winners are joined by
-    id and digest; of rows equal in both, one stays."""
+    """``docs`` without exact copies, all columns kept."""
     winners = find_copies(text_digests(docs, id_col, text_col)).filter("kept").select("id", "digest")
-    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).cast("long").alias("id"), digest.alias("digest"))
-    same = (row["digest"] == winners["digest"]) & row["id"].eqNullSafe(winners["id"])
-    left = row.join(winners, same, "left_semi")
-    repeated = docs.groupBy(F.col(id_col).cast("long").alias("id")).count().filter("count > 1")
-    again = left.join(repeated, left["id"].eqNullSafe(repeated["id"]), "left_semi")
-    once = left.join(repeated, left["id"].eqNullSafe(repeated["id"]), "left_anti")
-    first = again.groupBy("id", "digest").agg(F.first("doc").alias("doc"))
-    return once.select("doc.*").unionByName(first.select("doc.*"))
+    return keep_winners(docs, winners, id_col, text_col)
 
 
 def copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
