@@ -165,30 +165,18 @@ def _search_block(docs: DataFrame, phrases: Phrases) -> DataFrame:
                     else:
                         spans[d].append({"start": a, "end": b})
                 kinds = shard.schema.field("spans").type, shard.schema.field("items").type
-                columns = [shard.column("id"), shard.column("text"), pa.array(np.diff(at), pa.int64())]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(spans, kinds[0]), pa.array(items, kinds[1])], ["id", "text", "n_words", "spans", "items"]
-                )
+                found = [pa.array(np.diff(at), pa.int64()), pa.array(spans, kinds[0]), pa.array(items, kinds[1])]
+                yield pa.RecordBatch.from_arrays([*shard.columns[:-3], *found], shard.schema.names)
 
     return docs.mapInArrow(search, docs.schema)
 
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = WINDOW_WORDS,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    keep_text: bool = False,
-) -> DataFrame:
-    """Per row of ``docs``: its id, ``n_words``, ``n_hit``, the merged
-    ``spans`` of hit words (end exclusive), the ``items`` found (sorted as
-    text) and whether it is ``contaminated``."""
+def _searched(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``rows`` (with a ``text``) with ``n_words``, ``n_hit``, ``spans``, ``items`` and ``contaminated``."""
     known = benchmark.select("item_id", "text").filter(F.col("item_id").isNotNull())
     blocks = max(1, -(-(known.agg(F.sum(F.length("text"))).first()[0] or 0) // BENCHMARK_CHARS))
-    out = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(text_col).alias("text"),
+    out = rows.select(
+        "*",
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"),
         F.array().cast("array<string>").alias("items"),
@@ -200,9 +188,25 @@ def find_contamination(
         out = out.withColumn("spans", _merged(F.array_sort("spans")))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     out = out.withColumns({"n_hit": hit, "items": F.array_sort(F.array_distinct("items"))})
-    dirty = (F.col("n_hit") > 0) & (F.col("n_hit") * CLEAN_SHARE >= F.col("n_words"))
-    columns = [F.col("id").alias(id_col), *([F.col("text").alias(text_col)] if keep_text else [])]
-    return out.select(*columns, "n_words", "n_hit", "spans", "items", dirty.alias("contaminated"))
+    return out.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * CLEAN_SHARE >= F.col("n_words")))
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Per row of ``docs``: its id, ``n_words``, ``n_hit``, the merged
+    ``spans`` of hit words (end exclusive), the ``items`` found (sorted as
+    text) and whether it is ``contaminated``."""
+    out = _searched(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark, window)
+    return out.select(F.col("id").alias(id_col), "n_words", "n_hit", "spans", "items", "contaminated")
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, text_col: str = "text"
+) -> DataFrame:
+    """``docs`` without contaminated rows, all columns kept."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    return _searched(docs.select(whole, F.col(text_col).alias("text")), benchmark, window).filter("NOT contaminated").select("doc.*")
 
 
 def _merged(spans):
