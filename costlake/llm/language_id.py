@@ -89,7 +89,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
         return None
     languages = sorted(set(known))
     codes = codewords(len(languages))
-    x = trigram_profile(sample.column("text").combine_chunks())
+    batches = sample.select(["text"]).combine_chunks().to_batches()
+    x = np.concatenate([trigram_profile(block.column(0)) for b in batches for block in slices(b, most=BLOCK_BYTES)])
     # Each language counts alike, however many texts it has.
     number = np.searchsorted(languages, known)
     weight = np.sqrt(1 / np.bincount(number))[number, None]

@@ -29,8 +29,11 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from .blocks import LOWER, raw_bytes, slices, split_words
 from .samples import held_out, sample_per_label
 
-SAMPLE_TEXTS = 3000
-LANDMARKS = 400
+SAMPLE_TEXTS = 1500
+LANDMARKS = 300
+
+# Words held as dense vectors at a time while training.
+DENSE_WORDS = 64
 ROUNDS = 6
 
 # Largest step between characters of a subsequence, and the factor per skipped one.
@@ -70,8 +73,10 @@ def vectors(words: pa.Array) -> np.ndarray:
     words is their product."""
     out = np.zeros(len(words) * SIZE, np.float32)
     for word, code, weight in subsequences(words):
-        out += np.bincount(word * SIZE + code, minlength=len(out)).astype(np.float32) * np.float32(weight)
-    return out.reshape(-1, SIZE) / norms(words)[:, None].astype(np.float32)
+        np.add.at(out, word * SIZE + code, np.float32(weight))
+    out = out.reshape(-1, SIZE)
+    out /= norms(words)[:, None].astype(np.float32)
+    return out
 
 
 def separate(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
@@ -100,10 +105,11 @@ class ToxicityModel:
     scale: np.ndarray
 
     def margins(self, words: pa.Array) -> np.ndarray:
-        total = np.zeros(len(words))
+        total, square = np.zeros(len(words)), np.zeros(len(words))
         for word, code, weight in subsequences(words):
-            total += np.bincount(word, self.weights[code] * weight, len(words))
-        return total / norms(words) + self.bias
+            total += np.bincount(word, self.weights[code], len(words)) * weight
+            square += np.bincount(word, minlength=len(words)) * weight**2
+        return total / np.sqrt(np.maximum(square, 1)) + self.bias
 
     def score(self, texts: pa.Array) -> np.ndarray:
         words, at = split_words(texts, SPACES)
@@ -112,6 +118,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(worst @ self.scale[:2] + self.scale[2], -500, 500)))
 
 
+def worst_word(margin: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The position of the highest margin in each text that has words."""
+    full = at[:-1][np.diff(at) > 0]
+    top = np.repeat(np.maximum.reduceat(margin, full), np.diff(np.append(full, len(margin))))
+    place = np.flatnonzero(margin == top)
+    return place[np.searchsorted(place, full)]
+
+
 def worst_words(margin: np.ndarray, at: np.ndarray, least: float) -> np.ndarray:
     """The two highest margins of different words in each text; ``least`` where there are fewer."""
     out, full = np.full((len(at) - 1, 2), least), np.flatnonzero(np.diff(at))
@@ -128,10 +142,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, clean_share: float) -> ToxicityModel
     each clean one stands for, in relation to a toxic one."""
     words, at = split_words(texts, SPACES)
     coded = words.dictionary_encode()
-    known, word = coded.dictionary, np.asarray(coded.indices, np.int64)
-    owner = np.repeat(np.arange(len(texts)), np.diff(at))
-    pairs = np.unique(owner * len(known) + word)
+    known, word = coded.dictionary, np.asarray(coded.indices)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(at))
+    pairs = np.unique(owner * np.int64(len(known)) + word)
     seen = [np.bincount((pairs % len(known))[toxic[pairs // len(known)] == t], minlength=len(known)) for t in (0, 1)]
+    del words, pairs
     expected = seen[0] * toxic.sum() / max(1, (~toxic).sum())
     margin = (seen[1] - expected) / np.sqrt(expected + 1)
     order = np.argsort(-margin, kind="stable")
@@ -140,19 +155,19 @@ def fit(texts: pa.Array, toxic: np.ndarray, clean_share: float) -> ToxicityModel
     value, vector = np.linalg.eigh(basis @ basis.T)
     strong = value > 1e-4 * value.max()
     # Landmark kernels times this are coordinates whose products approximate the kernel.
-    whiten = basis.T @ (vector[:, strong] / np.sqrt(value[strong]))
+    whiten = basis.T @ (vector[:, strong] / np.sqrt(value[strong])).astype(np.float32)
+    del basis
     counter = np.zeros(0, np.int64)
     places, examples = {}, []
     full = np.flatnonzero(np.diff(at))
     for _ in range(ROUNDS):
-        by_text = np.lexsort((-margin[word], owner))
-        worst = word[by_text[at[full]]]
+        worst = word[worst_word(margin[word], at)]
         example = np.unique(worst[toxic[full]])
         counter = np.unique(np.concatenate([counter, worst[~toxic[full]]]))
         both = np.concatenate([example[~np.isin(example, counter)], counter])
         new = np.array([w for w in both.tolist() if w not in places], np.int64)
-        for i in range(0, len(new), 256):
-            part = new[i : i + 256]
+        for i in range(0, len(new), DENSE_WORDS):
+            part = new[i : i + DENSE_WORDS]
             places.update(zip(part.tolist(), range(len(places), len(places) + len(part))))
             examples.append(vectors(known.take(pa.array(part))) @ whiten)
         x = np.concatenate(examples)[[places[w] for w in both.tolist()]]
