@@ -13,11 +13,12 @@ import re
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Characters of distinct words that a task remembers before it starts afresh.
-CACHE_CHARS = 16_000_000
+# Distinct words that a task remembers before it starts afresh.
+CACHE_WORDS = 2_000_000
 
 # Stands between words that are encoded together; must be a token by itself.
 MARK = "|"
@@ -27,15 +28,14 @@ RUN_WORDS = 64
 SPACE_RUN = re.compile(r" \s")
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Token ids of texts, each followed by ``end_id``.
 
-    ``definition`` is a tokenizer's JSON. Keys of the mapping are words that
-    follow a space, and one-element tuples for text that doesn't; values are
-    positions in the arrays of known ids, where 0 is the end of a text."""
+    ``definition`` is a tokenizer's JSON. Words that follow a space are known
+    by a 64-bit hash (sorted, with their positions among the known ids), which
+    takes a fifth of the memory of the words themselves."""
 
     def __init__(self, definition: str, end_id: int):
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -47,52 +47,69 @@ class WordEncoder(dict):
         self.restart()
 
     def restart(self) -> None:
-        self.clear()
-        self.chars = 0
+        self.hashes = np.zeros(0, np.uint64)
+        self.places = np.zeros(0, np.int64)
         self.ids = np.array([self.end_id], np.uint32)
         self.at = np.array([0, 1], np.int64)
 
-    def learn(self, words: list) -> None:
-        """Encode the words not met before. Plain words are encoded many at a
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row and each one's number of ids."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, size.sum()), size
+
+    def _encoded_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that follow a space. They are encoded many at a
         time with a mark between them, since each call has a fixed cost."""
-        new = [w for w in words if w not in self]
-        joined = [w for w in new if self.mark_id is not None and type(w) is str and MARK not in w]
-        single = [w for w in new if self.mark_id is None or type(w) is tuple or MARK in w]
-        runs = [joined[i : i + RUN_WORDS] for i in range(0, len(joined), RUN_WORDS)]
-        texts = [" " + f" {MARK} ".join(run) for run in runs] + [w[0] if type(w) is tuple else f" {w}" for w in single]
-        for n, e in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            texts[n] = e.ids + [self.mark_id] if n < len(runs) else e.ids
-        ids = np.fromiter(chain.from_iterable(texts[: len(runs)]), np.int64)
-        marks = np.flatnonzero(ids == self.mark_id) if runs else ids
-        length = np.concatenate([np.diff(marks, prepend=-1) - 1, [len(x) for x in texts[len(runs) :]]]).astype(np.int64)
-        more = np.fromiter(chain.from_iterable(texts[len(runs) :]), np.int64)
-        self.update(zip(joined + single, range(len(self.at) - 1, len(self.at) - 1 + len(new))))
-        self.ids = np.concatenate([self.ids, np.delete(ids, marks), more]).astype(np.uint32)
-        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(length)])
-        self.chars += sum(len(w[0] if type(w) is tuple else w) for w in new)
+        if self.mark_id is None or any(MARK in w for w in words):
+            return self._encoded([f" {w}" for w in words])
+        runs = [words[i : i + RUN_WORDS] for i in range(0, len(words), RUN_WORDS)]
+        ids, size = self._encoded([" " + f" {MARK} ".join(run) for run in runs])
+        ids = np.insert(ids, np.cumsum(size), self.mark_id)
+        marks = np.flatnonzero(ids == self.mark_id)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def _learn(self, words: np.ndarray, hashes: np.ndarray) -> None:
+        marked = np.array([MARK in w for w in words], bool)
+        for part in (marked, ~marked):
+            if part.any():
+                ids, size = self._encoded_words(words[part].tolist())
+                order = np.argsort(hashes[part])
+                new = hashes[part][order]
+                to = np.searchsorted(self.hashes, new)
+                self.hashes = np.insert(self.hashes, to, new)
+                self.places = np.insert(self.places, to, len(self.at) - 1 + order)
+                self.ids = np.concatenate([self.ids, ids])
+                self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(size)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and each text's offset among them (one
         more than there are texts). A null text is encoded as an empty one."""
-        if self.chars > CACHE_CHARS:
+        if len(self.at) > CACHE_WORDS:
             self.restart()
         if not len(texts):
             return self.ids[:0], np.zeros(1, np.int64)
         heads = [t or "" for t in texts.to_pylist()]
         whole = [bool(SPACE_RUN.search(t)) for t in heads]
-        heads = [(t if w else t.partition(" ")[0],) for t, w in zip(heads, whole)]
+        # What no space precedes: a text's first word, or all of a text that is encoded whole.
+        head_ids, head_size = self._encoded([t if w else t.partition(" ")[0] for t, w in zip(heads, whole)])
         split = pc.split_pattern(pc.if_else(pa.array(whole), "", texts.fill_null("")), " ")
         first = np.asarray(split.offsets) - split.offsets[0].as_py()
-        words = split.flatten().dictionary_encode()
-        known = words.dictionary.to_pylist()
-        self.learn(known + list(dict.fromkeys(heads)))
-        code = np.fromiter(map(self.__getitem__, known), np.int64, len(known))[np.asarray(words.indices)]
-        code[first[:-1]] = [self[h] for h in heads]
+        coded = split.flatten().dictionary_encode()
+        words = np.array([*coded.dictionary.to_pylist(), None], object)[:-1]
+        hashes = pd.util.hash_array(words, categorize=False)
+        near = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, 0)[near] != hashes
+        new |= near == len(self.hashes)
+        self._learn(words[new], hashes[new])
+        code = self.places[np.searchsorted(self.hashes, hashes)][np.asarray(coded.indices)]
+        code[first[:-1]] = len(self.at) - 1 + np.arange(len(heads))
         code = np.insert(code, first[1:], 0)
-        length = self.at[code + 1] - self.at[code]
+        at = np.concatenate([self.at, self.at[-1] + np.cumsum(head_size)])
+        length = at[code + 1] - at[code]
         to = np.concatenate([[0], np.cumsum(length)])
-        ids = self.ids[np.repeat(self.at[code] - to[:-1], length) + np.arange(to[-1])]
-        return ids, to[first + np.arange(len(first))]
+        place = np.repeat(at[code] - to[:-1], length) + np.arange(to[-1])
+        return np.concatenate([self.ids, head_ids])[place], to[first + np.arange(len(first))]
 
 
 _encoders: dict[tuple[int, int], WordEncoder] = {}
