@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from .blocks import stored
 
-# Digests per bucket, on average: about half a megabyte of index.
-BUCKET_DIGESTS = 10_000
+# Digests per bucket, on average: about a hundred kilobytes of index.
+BUCKET_DIGESTS = 2000
 
 # Neighbouring rows among which copies are gathered before the lookup.
 NEAR_ROWS = 4096

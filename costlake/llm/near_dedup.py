@@ -9,11 +9,14 @@ in a register with a probability equal to their similarity, and a run's process
 is followed only until it can't change any register.
 
 Registers are banded, and texts that share a band are candidates. Copies of one
-text take part once. In each group of candidates the texts that agree with the
-most others come first: texts that are close to one of them are not compared
-among themselves, so a group of near copies gives about as many pairs as texts.
-Candidates are verified on their whole multisets, and links are joined into
-classes. A pair at 0.8 shares no band with a probability of 3 in a million;
+text take part once. In each group of candidates a text is paired with the most
+central text that it is likely linked to (the one that agrees with the most
+others) and with those most like it, so a group gives a few pairs per text and
+never all of them. Pairs are verified on their whole multisets, and links are
+joined into classes; then texts of different classes are paired the same way,
+which finds links that join two classes.
+
+A pair at 0.8 shares no band with a probability of 3 in a million;
 groups over ``GROUP_TEXTS`` are compared in parts, each with the group's most
 central text, and are parted anew in every band.
 
@@ -42,10 +45,12 @@ REGISTERS = BANDS * ROWS
 
 GROUP_TEXTS = 1000
 
-# Share of equal registers from which a pair is verified, and from which a text
-# counts as close; the standard error at the similarity sought is 0.04.
+# Share of equal registers from which a pair is verified; the standard error at
+# the similarity sought is 0.04.
 LIKELY = 0.64
-CLOSE = 0.92
+
+# Most similar texts of a group that a text is paired with.
+NEAREST = 2
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,39 +133,35 @@ def _sign(docs: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(groups: DataFrame) -> DataFrame:
-    """Pairs worth verifying in each group of ``members`` (rank, row, brief)."""
+    """Pairs worth verifying in each group of ``members`` (rank, row, class, brief)."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = [], []
             for members in batch.column("members").to_pylist():
-                members = list({m["row"]: m for m in sorted(members, key=lambda m: (m["rank"], -m["row"]))}.values())[::-1]
-                row = np.array([m["row"] for m in members])
+                members = list({m["row"]: m for m in sorted(members, key=lambda m: (-m["rank"], m["row"]))}.values())
+                row, kind = np.array([m["row"] for m in members]), np.array([m["class"] for m in members])
                 brief = np.frombuffer(b"".join(m["brief"] for m in members), np.uint8).reshape(-1, REGISTERS)
-                close = np.zeros(len(row), bool)
-                for k in range(len(row) - 1):
-                    if close[k]:
-                        continue
-                    # A text that is no one's near copy meets every other, the close ones before it too.
-                    other = np.concatenate([np.flatnonzero(close[:k]), np.arange(k + 1, len(row))])
-                    alike = (brief[other] == brief[k]).mean(axis=1)
-                    found = other[alike >= LIKELY]
-                    one += [int(row[k])] * len(found)
-                    two += row[found].tolist()
-                    close[other[alike >= CLOSE]] = True
+                for k in range(1, len(row)):
+                    alike = (brief[:k] == brief[k]).mean(axis=1)
+                    likely = np.flatnonzero((alike >= LIKELY) & (kind[:k] != kind[k]))
+                    best = likely[np.argsort(-alike[likely], kind="stable")[:NEAREST]]
+                    found = {*likely[:1].tolist(), *best.tolist()}
+                    one += [int(row[i]) for i in found]
+                    two += [int(row[k])] * len(found)
             yield pa.RecordBatch.from_pydict({"one": pa.array(one, pa.int64()), "two": pa.array(two, pa.int64())})
 
     return groups.mapInArrow(pair, "one long, two long").distinct()
 
 
 def candidates(texts: DataFrame) -> DataFrame:
-    """Likely pairs (``one``, ``two``) among distinct texts."""
+    """Likely pairs (``one``, ``two``) among distinct texts of different classes."""
     banded = texts.select("row", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     shared = stored(banded.join(sizes, "band"), "shared-bands")
     rank = shared.groupBy("row").agg(F.sum("size").alias("rank"))
-    member = F.struct("rank", "row", "brief").alias("member")
-    known = shared.join(rank.join(texts.select("row", "brief"), "row"), "row").select("band", "size", "row", member)
+    member = F.struct("rank", "row", "class", "brief").alias("member")
+    known = shared.join(rank.join(texts.select("row", "class", "brief"), "row"), "row").select("band", "size", "row", member)
     parts = F.ceil(F.col("size") / GROUP_TEXTS)
     dealt = known.select("band", F.pmod(F.xxhash64("row", "band"), parts).alias("part"), "member")
     large = known.filter(F.col("size") > GROUP_TEXTS).groupBy("band").agg(F.max("member").alias("member"), F.max(parts).alias("parts"))
@@ -235,9 +236,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), digest)
     rows = stored(_sign(read), "signatures")
     first = rows.groupBy("digest").agg(F.min("row").alias("row"))
-    texts = stored(rows.join(first.select("row"), "row", "left_semi"), "distinct-texts")
-    links = verified(stored(candidates(texts), "likely-pairs"), texts, read)
-    roots = first.join(components(links), "row", "left").select("digest", F.coalesce("root", "row").alias("root"))
+    texts = stored(rows.join(first.select("row"), "row", "left_semi").withColumn("class", F.col("row")), "distinct-texts")
+    links = stored(verified(stored(candidates(texts), "likely-pairs"), texts, read), "links")
+    roots = components(links)
+    members = roots.unionByName(roots.select(F.col("root").alias("row"), "root").distinct())
+    joined = texts.drop("class").join(members.withColumnRenamed("root", "class"), "row")
+    bridges = stored(candidates(stored(joined, "linked-texts")), "likely-pairs")
+    if not bridges.isEmpty():
+        roots = components(links.unionByName(verified(bridges, texts, read)))
+    roots = first.join(roots, "row", "left").select("digest", F.coalesce("root", "row").alias("root"))
     placed = stored(rows.select("row", "id", "digest").join(roots, "digest"), "classes")
     best = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("best")
     classes = placed.groupBy("root").agg(best, F.count(F.lit(1)).alias("class_size"))
