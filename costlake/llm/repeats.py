@@ -36,7 +36,6 @@ BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 32 << 20
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
-PARTS = "array<struct<range:int,hashes:binary,wholes:binary>>"
 
 _RANDOM = np.random.default_rng(11)
 _BYTE = _RANDOM.integers(0, 2**64, 256, np.uint64)
@@ -123,26 +122,33 @@ def _by_range(hashes: np.ndarray, wholes: np.ndarray, ranges: int) -> list[dict]
     ]
 
 
-def _answers(row: dict) -> np.ndarray:
+def _joined(parts: list[dict] | None) -> np.ndarray:
     """A block's answers from all ranges, in the order of its sorted hashes."""
-    parts = sorted(row["answers"] or [], key=lambda p: p["range"])
-    return np.frombuffer(b"".join(p["answer"] for p in parts), np.uint8)
+    return np.frombuffer(b"".join(p["answer"] for p in sorted(parts or [], key=lambda p: p["range"])), np.uint8)
 
 
-def _asked(blocks: DataFrame, answer) -> DataFrame:
-    """``blocks`` with ``answers``: what ``answer`` gives for the hashes and
-    wholes of each range, taken over all blocks."""
+def _ask(blocks: DataFrame, question, answer, name: str) -> DataFrame:
+    """Per block, the answers (``name``) to its ``question``, a list of hashes
+    by range; ``answer`` sees the hashes of a range from all blocks."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                parts = [{"block": row["block"], **part} for part in question(row)]
+                yield pa.RecordBatch.from_pylist(parts, schema)
 
     def reply(group: pa.Table) -> pa.Table:
         one = [np.frombuffer(x, np.uint64) for x in group.column("hashes").to_pylist()]
         two = [np.frombuffer(x, np.uint64) for x in group.column("wholes").to_pylist()]
         found = np.split(answer(np.concatenate(one), np.concatenate(two)), np.cumsum([len(x) for x in one])[:-1])
-        return pa.table([group.column("block"), group.column("range"), pa.array([x.tobytes() for x in found])], ["block", "range", "answer"])
+        found = pa.array([x.tobytes() for x in found], pa.binary())
+        return pa.table([group.column("block"), group.column("range"), found], ["block", "range", "answer"])
 
-    parts = blocks.select("block", F.inline("parts"))
-    replies = stored(parts.groupBy("range").applyInArrow(reply, "block long, range int, answer binary"), "answers", compression="zstd")
-    back = replies.groupBy("block").agg(F.collect_list(F.struct("range", "answer")).alias("answers"))
-    return blocks.drop("parts").join(back.hint("shuffle_hash"), "block", "left")
+    schema = pa.schema([("block", pa.int64()), ("range", pa.int32()), ("hashes", pa.binary()), ("wholes", pa.binary())])
+    parts = blocks.mapInArrow(asked, "block long, range int, hashes binary, wholes binary")
+    replies = parts.groupBy("range").applyInArrow(reply, "block long, range int, answer binary")
+    replies = stored(replies, "answers", compression="zstd")
+    return replies.groupBy("block").agg(F.collect_list(F.struct("range", "answer")).alias(name))
 
 
 #: Answers for segments.
@@ -178,60 +184,54 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = read.schema["id"].dataType.simpleString()
     ranges = max(1, -(-(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // RANGE_BYTES))
-    schema = f"block long, ids array<{kind}>, ends binary, text binary, copied binary, asked binary, parts {PARTS}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = task_id()
         for batch in batches:
             for block in slices(batch, most=BLOCK_BYTES):
                 data, at = raw_bytes(block.column("text"))
-                _, _, anchor, whole = segments(data, at)
-                order = np.argsort(anchor, kind="stable")
-                row = {"block": number, "ids": block.column("id").to_pylist(), "ends": at.tobytes(), "copied": b"", "asked": b""}
-                row |= {"text": pa.compress(data.tobytes(), "zstd", asbytes=True), "parts": _by_range(anchor[order], whole[order], ranges)}
-                yield _record(row, batch.schema.field("id").type)
+                ids = pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block.column("id"))
+                row = [pa.array([number]), ids, pa.array([at.tobytes()]), pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)])]
+                yield pa.RecordBatch.from_arrays(row, ["block", "ids", "ends", "text"])
                 number += 1
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                data, at = _text(row)
-                starts, ends, anchor, _ = segments(data, at)
-                answer = np.zeros(len(starts), np.uint8)
-                answer[np.argsort(anchor, kind="stable")] = _answers(row)
-                copied = (answer == _COPIED) | (answer == _COPIED_AND_ASKED)
-                asked = np.flatnonzero(answer >= _UNSURE)
-                place = _fill(starts[asked], ends[asked])
-                window = Hashes(data).of(place, place + WINDOW) if len(place) else np.zeros(0, np.uint64)
-                order = np.argsort(window, kind="stable")
-                row |= {"copied": _fill(starts[copied], ends[copied]).astype("<i4").tobytes(), "asked": place[order].astype("<i4").tobytes()}
-                row["parts"] = _by_range(window[order], np.zeros(0, np.uint64), ranges)
-                del row["answers"]
-                yield _record(row, batch.schema.field("ids").type.value_type)
+    def segment_hashes(row: dict) -> list[dict]:
+        _, _, anchor, whole = segments(*_text(row))
+        order = np.argsort(anchor, kind="stable")
+        return _by_range(anchor[order], whole[order], ranges)
+
+    def window_hashes(row: dict) -> list[dict]:
+        data, at = _text(row)
+        _, place = _decided(row, data, at)
+        return _by_range(np.sort(_windows(data, place)), np.zeros(0, np.uint64), ranges)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
+            id_type = batch.schema.field("ids").type.value_type
+            schema = pa.schema([("id", id_type), ("n_bytes", pa.int64()), ("spans", span), ("kept", pa.binary())])
             for row in batch.to_pylist():
                 data, at = _text(row)
-                asked = np.frombuffer(row["asked"], "<i4")
-                place = np.concatenate([np.frombuffer(row["copied"], "<i4"), asked[_answers(row) == 1]])
-                change = np.bincount(place, minlength=len(data) + 1) - np.bincount(place + WINDOW, minlength=len(data) + 1)[: len(data) + 1]
+                copied, place = _decided(row, data, at)
+                again = place[np.argsort(_windows(data, place), kind="stable")][_joined(row["windows"]) == 1]
+                change = np.zeros(len(data) + 1, np.int32)
+                for starts in (copied, again):
+                    change += np.bincount(starts, minlength=len(change)).astype(np.int32)
+                    change -= np.bincount(starts + WINDOW, minlength=len(change)).astype(np.int32)
                 hit = np.cumsum(change[:-1]) > 0
                 out = []
                 for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
                     edge = np.flatnonzero(np.diff(hit[a:b], prepend=False, append=False)).tolist()
                     spans = [{"start": x, "end": y} for x, y in zip(edge[::2], edge[1::2])]
                     out.append({"id": row["ids"][i], "n_bytes": b - a, "spans": spans, "kept": data[a:b][~hit[a:b]].tobytes()})
-                span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-                id_type = batch.schema.field("ids").type.value_type
-                yield pa.RecordBatch.from_pylist(
-                    out, pa.schema([("id", id_type), ("n_bytes", pa.int64()), ("spans", span), ("kept", pa.binary())])
-                )
+                yield pa.RecordBatch.from_pylist(out, schema)
 
-    blocks = stored(read.mapInArrow(encode, schema), "text-blocks")
-    compared = stored(_asked(blocks, _segment_answer).mapInArrow(compare, schema), "compared-blocks")
-    out = _asked(compared, _window_answer).mapInArrow(cut, f"id {kind}, n_bytes long, spans {SPANS}, kept binary")
-    return out.withColumnRenamed("id", id_col)
+    blocks = stored(read.mapInArrow(encode, f"block long, ids array<{kind}>, ends binary, text binary"), "text-blocks")
+    text = blocks.select("block", "ends", "text")
+    answers = _ask(text, segment_hashes, _segment_answer, "answers").hint("shuffle_hash")
+    windows = _ask(text.join(answers, "block", "left"), window_hashes, _window_answer, "windows").hint("shuffle_hash")
+    known = blocks.join(answers, "block", "left").join(windows, "block", "left")
+    return known.mapInArrow(cut, f"id {kind}, n_bytes long, spans {SPANS}, kept binary").withColumnRenamed("id", id_col)
 
 
 def _text(row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -239,10 +239,18 @@ def _text(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(pa.decompress(row["text"], int(at[-1]), "zstd", asbytes=True), np.uint8), at
 
 
-def _record(row: dict, id_type: pa.DataType) -> pa.RecordBatch:
-    part = pa.struct([("range", pa.int32()), ("hashes", pa.binary()), ("wholes", pa.binary())])
-    fields = [("block", pa.int64()), ("ids", pa.list_(id_type)), *((c, pa.binary()) for c in ("ends", "text", "copied", "asked"))]
-    return pa.RecordBatch.from_pylist([row], pa.schema([*fields, ("parts", pa.list_(part))]))
+def _windows(data: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return Hashes(data).of(place, place + WINDOW) if len(place) else np.zeros(0, np.uint64)
+
+
+def _decided(row: dict, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the windows that are known to be repeated from their segment,
+    and of those that are compared one by one."""
+    starts, ends, anchor, _ = segments(data, at)
+    answer = np.zeros(len(starts), np.uint8)
+    answer[np.argsort(anchor, kind="stable")] = _joined(row["answers"])
+    copied, asked = (answer == _COPIED) | (answer == _COPIED_AND_ASKED), answer >= _UNSURE
+    return _fill(starts[copied], ends[copied]), _fill(starts[asked], ends[asked])
 
 
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
