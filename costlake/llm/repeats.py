@@ -30,7 +30,7 @@ from .blocks import raw_bytes, slices, stored, task_id
 
 WINDOW = 200
 ANCHOR = 100
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 # Text whose hashes one range compares.
 RANGE_BYTES = 32 << 20
