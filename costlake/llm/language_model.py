@@ -207,8 +207,8 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
             gain = (info(table + after) - now).sum(axis=1) + (info(table + before[:, None]) - now).sum(axis=0)
             d = np.diag(table)
             gain += info(d + after + before + own) + info(d) - info(d + after) - info(d + before)
-            for axis, more in ((1, after.sum() + own), (0, before.sum() + own)):
-                total = table.sum(axis=axis)
+            # How often each class comes first or second in a pair, the pairs with this symbol included.
+            for total, more in ((table.sum(axis=1) + before, after.sum() + own), (table.sum(axis=0) + after, before.sum() + own)):
                 gain -= info(total + more) - info(total)
             new = int(np.argmax(gain[:-1]))
             of[s] = new
