@@ -122,6 +122,14 @@ def _by_range(hashes: np.ndarray, wholes: np.ndarray, ranges: int) -> list[dict]
     ]
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows one at a time, since each one holds a block of text. Memory that
+    Arrow no longer uses goes back to the system after the last."""
+    for n in range(batch.num_rows):
+        yield batch.slice(n, 1).to_pylist()[0]
+    pa.default_memory_pool().release_unused()
+
+
 def _joined(parts: list[dict] | None) -> np.ndarray:
     """A block's answers from all ranges, in the order of its sorted hashes."""
     return np.frombuffer(b"".join(p["answer"] for p in sorted(parts or [], key=lambda p: p["range"])), np.uint8)
@@ -133,7 +141,7 @@ def _ask(blocks: DataFrame, question, answer, name: str) -> DataFrame:
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 parts = [{"block": row["block"], **part} for part in question(row)]
                 yield pa.RecordBatch.from_pylist(parts, schema)
 
@@ -210,7 +218,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             id_type = batch.schema.field("ids").type.value_type
             schema = pa.schema([("id", id_type), ("n_bytes", pa.int64()), ("spans", span), ("kept", pa.binary())])
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 data, at = _text(row)
                 copied, place = _decided(row, data, at)
                 again = place[np.argsort(_windows(data, place), kind="stable")][_joined(row["windows"]) == 1]
