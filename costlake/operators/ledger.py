@@ -205,7 +205,9 @@ def pricing_category(cud: Column) -> Column:
 def billing_period() -> tuple[Column, Column]:
     """Midnight in the invoicing zone on the first and on the last day of the
     invoice month (``yyyyMM``). An invalid month fails the job."""
-    first = F.to_date(F.col("invoice.month"), "yyyyMM")
+    month = F.col("invoice.month")
+    invalid = F.raise_error(F.concat(F.lit("invalid invoice month: "), month))
+    first = F.when(month.isNotNull(), F.coalesce(F.to_date(month, "yyyyMM"), invalid.cast("date")))
     last = F.last_day(first)
     zone = F.lit(INVOICE_TIME_ZONE)
     zero = F.lit(0)
@@ -222,9 +224,13 @@ def resource_type(api_domain: str = DEFAULT_API_DOMAIN) -> Column:
 
 
 def tier_text(amount: Column) -> Column:
-    """A tier amount printed without trailing zeros: 0, 100, 0.5."""
-    s = amount.cast("string")
-    return F.regexp_replace(F.regexp_replace(s, "0+$", ""), "\\.$", "")
+    """A tier amount printed without trailing zeros: 0, 100, 0.5. It is put
+    together from whole billionths, whose text has no exponent in any mode."""
+    billionths = F.lpad((F.abs(amount) * 1_000_000_000).cast("decimal(38,0)").cast("string"), 38, "0")
+    whole = F.regexp_replace(F.substring(billionths, 1, 29), "^0+(?=.)", "")
+    part = F.regexp_replace(F.substring(billionths, 30, 9), "0+$", "")
+    sign = F.when(amount < 0, "-").otherwise("")
+    return F.when(amount.isNotNull(), F.concat(sign, whole, F.when(part != "", F.concat(F.lit("."), part)).otherwise("")))
 
 
 def sku_price_id() -> Column:

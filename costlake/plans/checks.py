@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, last_days, on_day, utc_date
+from ..functions.money import to_money
 from ..operators.series import B, DAY, E, day_col, month_col, top_k, usage_rows, with_day
 from .diagnostics import raw_credit_total
 
@@ -49,7 +50,8 @@ def reconcile_costs(ledger: DataFrame, billing: DataFrame, *, as_of, days: int =
     src = (
         last_days(billing, as_of, days, "usage_start_time")
         .groupBy(utc_date("usage_start_time").alias("usage_date"))
-        .agg(F.sum("cost").alias("_sc"), F.sum(raw_credit_total()).alias("_scr"))
+        .agg(F.sum(to_money("cost")).alias("_sc"), F.sum(to_money(raw_credit_total())).alias("_scr"))
+        .select("usage_date", *(F.col(c).cast("double").alias(c) for c in ("_sc", "_scr")))
         .select("usage_date", "_sc", (F.col("_sc") + F.coalesce(F.col("_scr"), F.lit(0.0))).alias("_se"))
     )
     j = led.join(src, "usage_date", "full")

@@ -17,7 +17,7 @@ from ..operators.ledger import GROSS, NET
 from ..settings import RunSettings
 from ..sources import storage
 from ..sources.storage import new_run_dir
-from ..sources.writers import export_report
+from ..sources.writers import export_report, read_csv
 from . import checks, diagnostics, forecasts, insights, packs, presets, reports, tables
 
 
@@ -221,7 +221,7 @@ def ml_features_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     led, s = _ctx(spark, tables_dir)
     path = new_run_dir(spark, "ml_features")
     export_report(forecasts.ml_features(led, as_of=s.as_of), path, "csv")
-    return spark.read.schema(FEATURE_SCHEMA).option("header", True).csv(path)
+    return read_csv(spark, path, FEATURE_SCHEMA)
 
 
 def learned_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

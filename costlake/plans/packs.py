@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, as_date, first_of_month, on_or_after
 from ..sources.storage import materialize_ledger, read_ledger
-from ..sources.writers import export_report
+from ..sources.writers import export_report, read_csv
 from . import checks, diagnostics, presets
 
 # Members of each report pack, in the order they are written.
 PACKS: dict[str, list[str]] = {
     "finance": [
         "get_total_spend",
+        "get_daily_costs",
         "check_budget_runway",
-        "find_commitment_savings",
         "forecast_next_month",
         "forecast_amortized_costs",
         "get_month_over_month_growth",
@@ -117,7 +117,7 @@ def report_pack(
         manifest.append((pack, name, path))
     frames = []
     for pack_name, name, path in manifest:
-        reader = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.format(fmt).load(path)
+        reader = read_csv(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
         frames.append(
             reader.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(pack_name).alias("pack"), F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"
@@ -163,6 +163,11 @@ def deployment_validation(
     c = checks
     rows = c.check_row_counts(sl, as_of=as_of)
     span = F.datediff(F.max("usage_date"), F.min("usage_date")) + 1
+    # Every day of the window is compared, so a day that only one side has fails; costs are compared for the last week.
+    daily = c.reconcile_costs(sl, billing, as_of=as_of, days=90)
+    recent = F.col("usage_date") >= F.lit(as_of - dt.timedelta(days=7))
+    difference = F.when(recent, F.greatest(F.abs("cost_difference"), F.abs("effective_cost_difference")))
+    lost = F.count_if(F.col("cost_difference").isNull())
     out = [
         _outcome(
             "check_row_counts",
@@ -172,9 +177,9 @@ def deployment_validation(
         ),
         _outcome(
             "reconcile_costs",
-            c.reconcile_costs(sl, billing, as_of=as_of),
-            F.max(F.greatest(F.abs("cost_difference"), F.abs("effective_cost_difference"))) < 0.01,
-            F.concat(F.lit("largest daily difference "), F.max(F.abs("effective_cost_difference")).cast("string")),
+            daily,
+            (lost == 0) & (F.max(difference) < 0.01),
+            F.concat(F.max(difference).cast("string"), F.lit(" largest daily difference, "), lost.cast("string"), F.lit(" days on one side only")),
         ),
     ]
     pop = c.check_field_population(sl, as_of=as_of)

@@ -7,9 +7,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import charge, ledger_of, price_row, ts
 
+from costlake.operators.ledger import billing_period, tier_text
+
 
 def one(spark, **over):
     rows = ledger_of(spark, [charge(**over)]).collect()
@@ -187,3 +190,17 @@ def test_price_join_is_an_equality_on_sku_and_tier(spark):
 def test_charge_times_pass_through(spark):
     r = one(spark, start=ts(2025, 6, 30, 23))
     assert r.ChargePeriodStart.replace(tzinfo=None) == dt.datetime(2025, 6, 30, 23)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_tier_text_and_invoice_month_do_not_depend_on_ansi_mode(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        tiers = spark.sql("SELECT explode(array(0, 100, 0.5, 0.000000004, NULL)) AS t").select(F.col("t").cast("decimal(27,9)").alias("t"))
+        assert [r[0] for r in tiers.select(tier_text(F.col("t"))).collect()] == ["0", "100", "0.5", "0.000000004", None]
+        bad = spark.sql("SELECT named_struct('month', '202513') AS invoice")
+        with pytest.raises(Exception):
+            bad.select(billing_period()[0]).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from costlake.plans import checks, insights, packs, presets, tables
 from costlake.settings import RunSettings
+from costlake.sources.writers import read_csv
 
 
 def test_learned_forecast_recovers_trend_and_weekday_pattern(spark):
@@ -45,7 +47,7 @@ def test_report_pack_writes_each_report_exactly(spark, sf0001, tmp_path):
     direct = presets.get_total_spend(led, as_of=s.as_of)
     got = next(r for r in manifest if r.report == "get_total_spend")
     assert got.rows == direct.count()
-    back = spark.read.schema(direct.schema).option("header", True).csv(got.path)
+    back = read_csv(spark, got.path, direct.schema)
     assert sorted(back.collect()) == sorted(direct.collect())
 
 
@@ -65,6 +67,18 @@ def test_validation_agrees_with_the_checks(spark, sf001, tmp_path):
     assert out["check_row_counts"].passed
 
 
+@pytest.mark.parametrize("back", [90, 40, 0])
+def test_validation_fails_when_a_day_is_lost(spark, sf0001, tmp_path, back):
+    s = RunSettings()
+    led, billing = tables.ledger(spark, sf0001, s), tables.billing(spark, sf0001)
+    start, prices = F.to_date("ChargePeriodStart"), tables.prices(spark, sf0001)
+    run = lambda rows: packs.deployment_validation(
+        rows, billing, prices, as_of=s.as_of, price_date=s.price_date, work_dir=str(tmp_path)
+    ).filter("check = 'reconcile_costs'").first()
+    out = run(led.filter(start != F.lit(s.as_of - dt.timedelta(days=back))))
+    assert not out.passed and out.detail.endswith(", 1 days on one side only")
+
+
 def test_diagnosis_counts_extra_ledger_rows(spark, sf001):
     s = RunSettings()
     led = tables.ledger(spark, sf001, s)

@@ -13,7 +13,7 @@ from costlake.plans import tables
 from costlake.settings import RunSettings
 from costlake.sources import storage
 from costlake.sources.schemas import LEDGER_COLUMNS
-from costlake.sources.writers import export_report
+from costlake.sources.writers import export_report, read_csv
 from costlake.streaming.ledger_stream import run_stream_once
 
 
@@ -76,7 +76,7 @@ def test_csv_export_serialises_nested_columns(spark, sf0001, tmp_path):
     s = RunSettings()
     led = tables.ledger(spark, sf0001, s).limit(5)
     path = export_report(led.select("ServiceName", "Tags", "x_Project"), str(tmp_path / "csv"), "csv")
-    back = spark.read.option("header", True).csv(path)
+    back = read_csv(spark, path)
     assert back.columns == ["ServiceName", "Tags", "x_Project"]
     assert back.count() == 5
 
@@ -143,3 +143,12 @@ def test_json_and_parquet_report_exports_round_trip(spark, sf0001, tmp_path):
         path = export_report(rep, str(tmp_path / fmt), fmt)
         back = spark.read.schema(rep.schema).format(fmt).load(path)
         assert sorted(back.collect()) == want, fmt
+
+
+def test_csv_keeps_text_as_it_was(spark, tmp_path):
+    # Odd values, made up for the test.
+    rows = [("prod ",), (" x",), ("",), (None,), ("two\nlines",), ('a "quoted", b',), ("back\\slash\\",)]
+    df = spark.createDataFrame(rows, "value string").withColumn("n", F.lit(1)).repartition(3)
+    path = export_report(df, str(tmp_path / "odd"), "csv")
+    back = [r.value for r in read_csv(spark, path).collect()]
+    assert sorted(map(repr, back)) == sorted(repr(v) for (v,) in rows)
