@@ -108,7 +108,8 @@ def segments(data: np.ndarray, at: np.ndarray):
     edge = np.flatnonzero(np.concatenate([new | ~inside, [True]]))
     ends = edge[np.searchsorted(edge, starts, side="right")] - 1
     whole = hashes.of(starts, ends + WINDOW) ^ _mixed((anchor[starts] - starts).astype(np.uint64))
-    return starts, ends, value[anchor[starts]], whole
+    # Anchors are least hashes, so they are mixed again to spread over all ranges.
+    return starts, ends, _mixed(value[anchor[starts]] + np.uint64(1)), whole
 
 
 def _by_range(hashes: np.ndarray, wholes: np.ndarray, ranges: int) -> list[dict]:
