@@ -3,7 +3,7 @@
 A broadcast copies the whole side to every executor, so it is only safe for
 data whose size is bounded: one day's price snapshot, the region catalog,
 a handful of flagged anomalies. ``broadcast_if_small`` counts the side once
-per session and plan; above the bound it returns the side unhinted and Spark
+per session, plan and set of files read; above the bound it returns the side unhinted and Spark
 plans a shuffle join (which adaptive execution may still turn into a
 broadcast if the runtime size turns out small).
 """
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 # broadcast under ~100 MB.
 DEFAULT_MAX_ROWS = 500_000
 
-_counts: dict[tuple[str, int], int] = {}
+_counts: dict[tuple[str, int, frozenset[str]], int] = {}
 
 
 def row_count_once(df: DataFrame) -> int:
-    """Row count of ``df``, remembered for the life of the Spark application."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    """Row count of ``df``, remembered until the files it reads change."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), frozenset(df.inputFiles()))
     n = _counts.get(key)
     if n is None:
         n = df.count()

@@ -498,9 +498,8 @@ def amortized_forecast(
     t = t.withColumn("_M", latest)
     fkey = [cat_col, "ServiceName", "ChargeCategory"]
     fw = Window.partitionBy(*fkey)
-    cur_cost = F.max(F.when(F.col("billing_month") == F.col("_M"), F.col("cost"))).over(fw)
     p = F.avg(F.when(F.col("billing_month") >= F.add_months(F.col("_M"), -6), F.col("mom_change_pct"))).over(fw)
-    forecast = F.round(cur_cost.cast("double") * (F.lit(1.0) + p / 100), 2)
+    forecast = F.round(F.col("cost").cast("double") * (F.lit(1.0) + p / 100), 2)
     forecast = F.when(F.col("billing_month") == F.col("_M"), forecast)
     if not category_as_text:
         forecast = F.when(F.col(cat_col).isNotNull(), forecast)

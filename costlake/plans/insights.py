@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, last_days
 from ..functions.money import pct, rnd
 from ..functions.tags import OWNERSHIP_KEYS, has_tag_key
-from ..operators.broadcast import DEFAULT_MAX_ROWS, row_count_once
+from ..operators.broadcast import broadcast_if_small
 from ..operators.series import DAY, E, usage_rows, with_day
+from ..sources.storage import stored
 from . import forecasts, reports
 
 
@@ -68,8 +69,9 @@ def anomaly_resources(ledger: DataFrame, *, as_of, days: int = 30, recent_days:
     of that day's service cost. Nothing is capped: a service-day lists all of
     its resources.
 
-    The flagged pairs are at most (services x recent days) rows; their count
-    is checked once, and below the broadcast bound they are broadcast to the
+    The flagged pairs are at most (services x recent days) rows. They are
+    written to the shared folder, so that counting and joining them doesn't
+    compute them twice, and below the broadcast bound they are broadcast to the
     charges before the per-resource sums (combined map-side), so no hot
     service-day is gathered into one task. Above the bound Spark plans a shuffle join, which
     adaptive execution splits when a key is skewed.
@@ -82,8 +84,7 @@ def anomaly_resources(ledger: DataFrame, *, as_of, days: int = 30, recent_days:
     # The day's total travels with the flag: the join keeps only charges of
     # flagged service-days, and the total is a grouping column that the
     # service-day determines, so the flags are computed once.
-    side = F.broadcast(flagged) if row_count_once(flagged) <= DEFAULT_MAX_ROWS else flagged
-    hits = recent.join(side, ["usage_date", "ServiceName"], "inner")
+    hits = recent.join(broadcast_if_small(stored(flagged, "flagged-days")), ["usage_date", "ServiceName"], "inner")
     j = hits.groupBy("usage_date", "ServiceName", "ResourceId", "_day_total").agg(
         F.sum(E).alias("_e"), F.count(F.lit(1)).alias("charge_count")
     )

@@ -232,17 +232,23 @@ def learned_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- presets
 
 
-def _budget_for_month(spark: SparkSession, tables_dir: str, s: RunSettings) -> float:
-    """The monthly budget of ``as_of``'s month, as a number."""
+def _budget_if_set(spark: SparkSession, tables_dir: str, s: RunSettings) -> float | None:
+    """The monthly budget of ``as_of``'s month, or None if it has none."""
     row = (
         tables.budgets(spark, tables_dir)
         .filter(F.col("month") == F.lit(first_of_month(s.as_of)))
         .select(F.col("monthly_budget").cast("double").alias("b"))
         .first()
     )
-    if row is None or row["b"] is None:
+    return row and row["b"]
+
+
+def _budget_for_month(spark: SparkSession, tables_dir: str, s: RunSettings) -> float:
+    """The monthly budget of ``as_of``'s month; an error if it has none."""
+    budget = _budget_if_set(spark, tables_dir, s)
+    if budget is None:
         raise ValueError(f"no monthly budget for {first_of_month(s.as_of)}")
-    return float(row["b"])
+    return budget
 
 
 def get_total_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,14 +434,17 @@ def materialize_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the ``all`` pack (every preset) and return its manifest."""
+    """Write the pack named by ``costlake.pack`` (every preset by default) and
+    return its manifest. Budgets are read only for packs that report on them."""
     led, s = _ctx(spark, tables_dir)
+    pack = spark.conf.get("costlake.pack", "all")
+    budgeted = "check_budget_runway" in packs.PACKS[pack]
     return packs.report_pack(
         led,
-        spark.conf.get("costlake.pack", "all"),
+        pack,
         as_of=s.as_of,
         out_dir=new_run_dir(spark, "report_pack"),
-        monthly_budget=_budget_for_month(spark, tables_dir, s),
+        monthly_budget=_budget_if_set(spark, tables_dir, s) if budgeted else None,
     )
 
 

@@ -9,16 +9,17 @@ and normalised once per pack, and a lost executor only re-reads files.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import add_months, as_date, first_of_month, on_or_after
+from ..functions.dates import add_months, as_date, on_or_after
 from ..sources.storage import materialize_ledger, read_ledger
 from ..sources.writers import export_report, read_csv
-from . import checks, diagnostics, presets
+from . import checks, diagnostics, forecasts, presets
 
 # Members of each report pack, in the order they are written.
 PACKS: dict[str, list[str]] = {
@@ -78,10 +79,20 @@ PACKS["all"] = [
 PACKS["cost_operations"] = PACKS["finops"]
 
 
-def pack_start(as_of: dt.date) -> dt.date:
-    """Earliest charge date any preset reads with its default arguments
-    (twelve months back; the budget runway reads from the month's start)."""
-    return min(add_months(as_of, -12), first_of_month(as_of) - dt.timedelta(days=90))
+def report_start(report: str, as_of: dt.date) -> dt.date:
+    """Earliest charge date that a preset reads with its default arguments.
+    The budget runway has no window argument: it reads from the month's start
+    or 30 days back."""
+    defaults = {k: p.default for k, p in inspect.signature(getattr(presets, report)).parameters.items()}
+    if "months_back" in defaults:
+        return add_months(as_of, -defaults["months_back"])
+    days = [defaults[k] for k in ("days_back", "history_days", "lookback_days") if k in defaults]
+    return as_of - dt.timedelta(days=days[0] if days else 31)
+
+
+def pack_start(pack: str, as_of: dt.date) -> dt.date:
+    """Earliest charge date that any report of the pack reads."""
+    return min(report_start(report, as_of) for report in PACKS[pack])
 
 
 def write_slice(ledger: DataFrame, start: dt.date, path: str) -> DataFrame:
@@ -96,18 +107,19 @@ def report_pack(
     *,
     as_of,
     out_dir: str,
-    monthly_budget: float,
+    monthly_budget: float | None = None,
     fmt: str = "csv",
 ) -> DataFrame:
     """Write each report of ``pack`` to ``out_dir/<report>`` and return a
-    manifest (pack, report, path, rows) read back from the written files."""
+    manifest (pack, report, path, rows) read back from the written files.
+    Without a budget, the budget runway is written with NULL budget columns."""
     if pack not in PACKS:
         raise ValueError(f"unknown pack {pack!r}; choose from {sorted(PACKS)}")
     as_of = as_date(as_of)
     spark = ledger.sparkSession
-    sl = write_slice(ledger, pack_start(as_of), os.path.join(out_dir, "_ledger_slice"))
+    sl = write_slice(ledger, pack_start(pack, as_of), os.path.join(out_dir, "_ledger_slice"))
     makers: dict[str, Callable[[], DataFrame]] = {
-        "check_budget_runway": lambda: presets.check_budget_runway(sl, as_of=as_of, monthly_budget=monthly_budget),
+        "check_budget_runway": lambda: forecasts.budget_runway(sl, monthly_budget, as_of=as_of, with_metric=False),
     }
     manifest = []
     for name in PACKS[pack]:

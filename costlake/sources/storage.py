@@ -78,11 +78,17 @@ def refresh_ledger(
 
     ``build`` turns billing rows into ledger rows (e.g. a
     ``functools.partial`` of :func:`costlake.operators.ledger.build_ledger`).
-    The touched dates are bounded by the calendar, so they are broadcast
-    (after a size check) to select the billing rows without a shuffle.
+    The touched dates are found once and are bounded by the calendar. Their
+    range is a filter on the billing scan, which skips the history before it,
+    and they are broadcast (after a size check) to select the rows without a
+    shuffle.
     """
-    dates = broadcast_if_small(touched_dates(billing, exported_after))
-    rows = billing.join(dates, utc_date("usage_start_time") == F.col(CHARGE_DATE), "left_semi")
+    dates = stored(touched_dates(billing, exported_after), "touched-dates")
+    first, last = dates.agg(F.min(CHARGE_DATE), F.max(CHARGE_DATE)).first()
+    if first is not None:
+        start = F.col("usage_start_time")
+        billing = billing.filter((start >= ts_lit(first)) & (start < ts_lit(last + dt.timedelta(days=1))))
+    rows = billing.join(broadcast_if_small(dates), utc_date("usage_start_time") == F.col(CHARGE_DATE), "left_semi")
     (
         _partitioned(build(rows), rebalance)
         .write.mode("overwrite")
@@ -117,3 +123,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder for one job run's output inside the shared folder; a fresh
     name each run, so a job never replaces output it did not write."""
     return os.path.join(shared_dir(spark), "costlake", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back. The lineage ends
+    there: a lost executor costs a re-read, never a second computation, and
+    row order or generated ids can't change between two uses."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
