@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.llm import decontamination, exact_dedup, near_dedup, packing, toxicity
-from costlake.llm.blocks import stored
 from costlake.llm.tokens import vocabulary
+from costlake.sources.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Shared pieces of the corpus operators: texts as byte blocks inside Arrow
-tasks, and intermediate tables in the cluster's shared folder."""
+"""Texts as byte blocks inside Arrow tasks, shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -9,9 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
-from ..sources.storage import new_run_dir
 
 BLOCK_BYTES = 8 << 20
 
@@ -19,15 +15,6 @@ BLOCK_BYTES = 8 << 20
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back. The lineage ends
-    there: a lost executor costs a re-read, never a second computation, and
-    row order or generated ids can't change between two uses."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def slices(batch: pa.RecordBatch, text: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch where its texts pass ``most`` bytes, so that a task's
     memory follows the block size and its longest text, not the row count."""

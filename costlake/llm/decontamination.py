@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import slices, split_words, stored
+from ..sources.storage import stored
+from .blocks import slices, split_words
 
 WINDOW_WORDS = 13
 

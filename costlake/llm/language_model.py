@@ -32,7 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import LOWER, slices, split_words, stored, task_id
+from ..sources.storage import stored
+from .blocks import LOWER, slices, split_words, task_id
 from .samples import held_out
 
 CLASS_WORDS = 1000

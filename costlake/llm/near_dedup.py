@@ -34,7 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import slices, split_words, stored, task_id
+from ..sources.storage import stored
+from .blocks import slices, split_words, task_id
 from .exact_dedup import keep_winners
 
 SHINGLE_WORDS = 5

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import slices, stored, task_id
+from ..sources.storage import stored
+from .blocks import slices, task_id
 from .tokens import encoder, vocabulary
 
 CAPACITY = 4096

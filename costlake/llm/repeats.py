@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import raw_bytes, slices, stored, task_id
+from ..sources.storage import stored
+from .blocks import raw_bytes, slices, task_id
 
 WINDOW = 200
 ANCHOR = 100
