@@ -160,11 +160,14 @@ def _search_block(docs: DataFrame, phrases: Phrases) -> DataFrame:
                 for d, i in np.unique(np.stack([doc, item], axis=1), axis=0).tolist():
                     items[d].append(str(phrases.items[i]))
                 pairs = np.unique(np.stack([doc, start - at[doc], end - at[doc]], axis=1), axis=0)
+                # Spans of earlier blocks may lie anywhere, so only this block's are merged here.
+                last, open_span = -1, {}
                 for d, a, b in pairs.tolist():
-                    if spans[d] and a <= spans[d][-1]["end"]:
-                        spans[d][-1]["end"] = max(b, spans[d][-1]["end"])
+                    if d == last and a <= open_span["end"]:
+                        open_span["end"] = max(b, open_span["end"])
                     else:
-                        spans[d].append({"start": a, "end": b})
+                        last, open_span = d, {"start": a, "end": b}
+                        spans[d].append(open_span)
                 kinds = shard.schema.field("spans").type, shard.schema.field("items").type
                 found = [pa.array(np.diff(at), pa.int64()), pa.array(spans, kinds[0]), pa.array(items, kinds[1])]
                 yield pa.RecordBatch.from_arrays([*shard.columns[:-3], *found], shard.schema.names)
