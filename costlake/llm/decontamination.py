@@ -12,7 +12,9 @@ spans. Stretches shorter than the shortest window, or with words that no item
 has, can't hold an occurrence and stay out of the index.
 
 Benchmarks are read in blocks of bounded size, each searched in all documents.
-Null and empty texts have no words; items without words have no windows.
+Null and empty texts have no words; items without words have no windows. Words
+of an item without an id are hit like any other's; only the list of items found
+leaves it out.
 Rows are independent, so repeated rows give repeated results.
 """
 
@@ -158,7 +160,8 @@ def _search_block(docs: DataFrame, phrases: Phrases) -> DataFrame:
                 doc = np.searchsorted(at, start, side="right") - 1
                 spans, items = shard.column("spans").to_pylist(), shard.column("items").to_pylist()
                 for d, i in np.unique(np.stack([doc, item], axis=1), axis=0).tolist():
-                    items[d].append(str(phrases.items[i]))
+                    if phrases.items[i] is not None:
+                        items[d].append(str(phrases.items[i]))
                 pairs = np.unique(np.stack([doc, start - at[doc], end - at[doc]], axis=1), axis=0)
                 # Spans of earlier blocks may lie anywhere, so only this block's are merged here.
                 last, open_span = -1, {}
@@ -177,7 +180,7 @@ def _search_block(docs: DataFrame, phrases: Phrases) -> DataFrame:
 
 def _searched(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """``rows`` (with a ``text``) with ``n_words``, ``n_hit``, ``spans``, ``items`` and ``contaminated``."""
-    known = benchmark.select("item_id", "text").filter(F.col("item_id").isNotNull())
+    known = benchmark.select("item_id", "text")
     blocks = max(1, -(-(known.agg(F.sum(F.length("text"))).first()[0] or 0) // BENCHMARK_CHARS))
     out = rows.select(
         "*",
@@ -186,7 +189,7 @@ def _searched(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         F.array().cast("array<string>").alias("items"),
     )
     for n in range(blocks):
-        part = known.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == n)
+        part = known.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n)
         out = _search_block(stored(out, "searched-documents") if n else out, Phrases(part.toArrow(), window))
     if blocks > 1:
         out = out.withColumn("spans", _merged(F.array_sort("spans")))
