@@ -33,6 +33,9 @@ WINDOW = 200
 ANCHOR = 100
 BLOCK_BYTES = 1 << 20
 
+# Bits of an anchor's key that hold its place; the others hold its hash.
+PLACE_BITS = 24
+
 # Text whose hashes one range compares.
 RANGE_BYTES = 32 << 20
 
@@ -90,6 +93,18 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[: len(x) - width + 1], to[width - 1 : len(x)])
 
 
+def _anchors(value: np.ndarray) -> np.ndarray:
+    """Where each window's least hash is. A key holds a place in its low bits,
+    so long texts are taken in stretches that these bits can number."""
+    places, width = 1 << PLACE_BITS, WINDOW - ANCHOR + 1
+    low, out = np.uint64(places - 1), []
+    for start in range(0, len(value) - width + 1, places - width + 1):
+        part = value[start : start + places]
+        key = (part & ~low) | np.arange(len(part), dtype=np.uint64)
+        out.append((sliding_min(key, width) & low).astype(np.int64) + start)
+    return np.concatenate(out)
+
+
 def segments(data: np.ndarray, at: np.ndarray):
     """Neighbouring windows that share their anchor: the first and the last
     window's start, the anchor's hash and a hash of all their text."""
@@ -98,9 +113,7 @@ def segments(data: np.ndarray, at: np.ndarray):
         return none, none, none.astype(np.uint64), none.astype(np.uint64)
     hashes = Hashes(data)
     value = hashes.all(ANCHOR)
-    place = np.uint64((1 << 24) - 1)
-    key = (value & ~place) | np.arange(len(value), dtype=np.uint64)
-    anchor = (sliding_min(key, WINDOW - ANCHOR + 1) & place).astype(np.int64)
+    anchor = _anchors(value)
     # Windows over the end of a text don't count.
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
     inside = text[: len(anchor)] == text[WINDOW - 1 :]
