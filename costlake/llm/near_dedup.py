@@ -11,14 +11,15 @@ is followed only until it can't change any register.
 Registers are banded, and texts that share a band are candidates. Copies of one
 text take part once. In each group of candidates a text is paired with the most
 central text that it is likely linked to (the one that agrees with the most
-others) and with those most like it, so a group gives a few pairs per text and
-never all of them. Pairs are verified on their whole multisets, and links are
-joined into classes; then texts of different classes are paired the same way,
-which finds links that join two classes.
+others) and with those most like it, so the first round takes a few pairs per
+text. Pairs are verified on their whole multisets, and links are joined into
+classes. Each further round takes more pairs per text, only between classes and
+none twice, until no likely pair is left: the order saves work, and no text is
+given up because those most like it failed.
 
-A pair at 0.8 shares no band with a probability of 3 in a million;
-groups over ``GROUP_TEXTS`` are compared in parts, each with the group's most
-central text, and are parted anew in every band.
+A pair at 0.8 shares no band with a probability of 3 in a million. Groups over
+``GROUP_TEXTS`` are first compared in parts, each with the group's most central
+text; later rounds compare each part with every other one.
 
 Words are lower-cased runs of digits, letters and non-ASCII characters. Null
 texts count as empty; texts without words are near duplicates of equal texts only.
@@ -50,8 +51,10 @@ GROUP_TEXTS = 1000
 # the similarity sought is 0.04.
 LIKELY = 0.64
 
-# Most similar texts of a group that a text is paired with.
+# Most similar texts of a group that a text is paired with in the first round,
+# and how many times more in each further one.
 NEAREST = 2
+MORE = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,42 +136,89 @@ def _sign(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, "row long, id long, digest binary, bands array<long>, brief binary")
 
 
-def _likely_pairs(groups: DataFrame) -> DataFrame:
-    """Pairs worth verifying in each group of ``members`` (rank, row, class, brief)."""
+def _likely_pairs(groups: DataFrame, nearest: int) -> DataFrame:
+    """Pairs worth verifying in each group of ``members`` (rank, row, class,
+    part, brief), at most about ``nearest`` per text. If a group has more, its
+    ``band`` comes in a row without a pair. Where members are of two parts,
+    only texts of different parts are paired."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = [], []
-            for members in batch.column("members").to_pylist():
-                members = list({m["row"]: m for m in sorted(members, key=lambda m: (-m["rank"], m["row"]))}.values())
-                row, kind = np.array([m["row"] for m in members]), np.array([m["class"] for m in members])
+            one, two, more = [], [], []
+            for band, members in zip(batch.column("band").to_pylist(), batch.column("members")):
+                members = sorted(members.as_py(), key=lambda m: (-m["rank"], m["row"]))
+                members = list({m["row"]: m for m in members}.values())
+                row, kind, part = (np.array([m[c] for m in members]) for c in ("row", "class", "part"))
+                if (kind == kind[0]).all():
+                    continue
                 brief = np.frombuffer(b"".join(m["brief"] for m in members), np.uint8).reshape(-1, REGISTERS)
+                single, left = (part == part[0]).all(), False
                 for k in range(1, len(row)):
-                    alike = (brief[:k] == brief[k]).mean(axis=1)
-                    likely = np.flatnonzero((alike >= LIKELY) & (kind[:k] != kind[k]))
-                    best = likely[np.argsort(-alike[likely], kind="stable")[:NEAREST]]
-                    found = {*likely[:1].tolist(), *best.tolist()}
-                    one += [int(row[i]) for i in found]
+                    other = np.flatnonzero((kind[:k] != kind[k]) & (single | (part[:k] != part[k])))
+                    alike = (brief[other] == brief[k]).mean(axis=1)
+                    likely, alike = other[alike >= LIKELY], alike[alike >= LIKELY]
+                    found = {*likely[:1].tolist(), *likely[np.argsort(-alike, kind="stable")[:nearest]].tolist()}
+                    left |= len(found) < len(likely)
+                    one += row[list(found)].tolist()
                     two += [int(row[k])] * len(found)
-            yield pa.RecordBatch.from_pydict({"one": pa.array(one, pa.int64()), "two": pa.array(two, pa.int64())})
+                if left:
+                    more.append(band)
+            none = [None] * len(more)
+            columns = {"one": [*one, *none], "two": [*two, *none], "band": [None] * len(one) + more}
+            yield pa.RecordBatch.from_pydict({name: pa.array(x, pa.int64()) for name, x in columns.items()})
 
-    return groups.mapInArrow(pair, "one long, two long").distinct()
+    return groups.mapInArrow(pair, "one long, two long, band long").distinct()
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Likely pairs (``one``, ``two``) among distinct texts of different classes."""
-    banded = texts.select("row", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = stored(banded.join(sizes, "band"), "shared-bands")
-    rank = shared.groupBy("row").agg(F.sum("size").alias("rank"))
-    member = F.struct("rank", "row", "class", "brief").alias("member")
-    known = shared.join(rank.join(texts.select("row", "class", "brief"), "row"), "row").select("band", "size", "row", member)
+def _first_groups(shared: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The texts of each band, large bands in parts that share the most central text."""
+    member = F.struct("rank", "row", F.col("row").alias("class"), F.lit(0).cast("long").alias("part"), "brief").alias("member")
+    known = shared.join(ranked, "row").select("band", "size", "row", member)
     parts = F.ceil(F.col("size") / GROUP_TEXTS)
     dealt = known.select("band", F.pmod(F.xxhash64("row", "band"), parts).alias("part"), "member")
     large = known.filter(F.col("size") > GROUP_TEXTS).groupBy("band").agg(F.max("member").alias("member"), F.max(parts).alias("parts"))
     centre = large.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "member")
-    groups = dealt.unionByName(centre).groupBy("band", "part").agg(F.collect_list("member").alias("members"))
-    return _likely_pairs(groups.select("members"))
+    return dealt.unionByName(centre).groupBy("band", "part").agg(F.collect_list("member").alias("members"))
+
+
+def _further_groups(shared: DataFrame, ranked: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts of each band that has several classes, large bands as all pairs of their parts."""
+    placed = shared.join(roots, "row", "left").withColumn("class", F.coalesce("root", "row"))
+    mixed = placed.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b")
+    parts = F.when(F.col("size") > GROUP_TEXTS, F.ceil(2 * F.col("size") / GROUP_TEXTS)).otherwise(F.lit(1)).cast("long")
+    known = placed.join(mixed.select("band"), "band", "left_semi").withColumn("parts", parts)
+    dealt = known.withColumn("part", F.pmod(F.xxhash64("row", "band"), "parts")).join(ranked, "row")
+    member = F.struct("rank", "row", "class", "part", "brief").alias("member")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    met = dealt.select("band", "part", member, other)
+    return met.groupBy("band", F.least("part", "other"), F.greatest("part", "other")).agg(F.collect_list("member").alias("members"))
+
+
+def linked_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``row`` and ``root`` of the distinct texts that are linked to others."""
+    banded = texts.select("row", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = stored(banded.join(sizes, "band"), "shared-bands")
+    rank = shared.groupBy("row").agg(F.sum("size").alias("rank"))
+    ranked = stored(rank.join(texts.select("row", "brief"), "row"), "ranked-texts")
+    nearest = NEAREST
+    found = stored(_likely_pairs(_first_groups(shared, ranked), nearest), "likely-pairs")
+    tried = found.filter("band IS NULL").select("one", "two")
+    roots = components(verified(tried, texts, docs))
+    # Parts of large bands haven't met each other yet.
+    bands = found.select("band").filter("band IS NOT NULL").unionByName(shared.filter(F.col("size") > GROUP_TEXTS).select("band"))
+    while not bands.isEmpty():
+        nearest *= MORE
+        shared = stored(shared.join(bands.distinct(), "band", "left_semi"), "shared-bands")
+        found = stored(_likely_pairs(_further_groups(shared, ranked, roots), nearest), "likely-pairs")
+        pairs = found.filter("band IS NULL").select("one", "two")
+        new = stored(pairs.join(tried, ["one", "two"], "left_anti"), "new-pairs")
+        if not new.isEmpty():
+            links = verified(new, texts, docs)
+            roots = components(roots.select(F.col("row").alias("one"), F.col("root").alias("two")).unionByName(links))
+            tried = tried.unionByName(new)
+        bands = found.select("band").filter("band IS NOT NULL")
+    return roots
 
 
 def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -237,14 +287,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), digest)
     rows = stored(_sign(read), "signatures")
     first = rows.groupBy("digest").agg(F.min("row").alias("row"))
-    texts = stored(rows.join(first.select("row"), "row", "left_semi").withColumn("class", F.col("row")), "distinct-texts")
-    links = stored(verified(stored(candidates(texts), "likely-pairs"), texts, read), "links")
-    roots = components(links)
-    members = roots.unionByName(roots.select(F.col("root").alias("row"), "root").distinct())
-    joined = texts.drop("class").join(members.withColumnRenamed("root", "class"), "row")
-    bridges = stored(candidates(stored(joined, "linked-texts")), "likely-pairs")
-    if not bridges.isEmpty():
-        roots = components(links.unionByName(verified(bridges, texts, read)))
+    texts = stored(rows.join(first.select("row"), "row", "left_semi"), "distinct-texts")
+    roots = linked_texts(texts, read)
     roots = first.join(roots, "row", "left").select("digest", F.coalesce("root", "row").alias("root"))
     placed = stored(rows.select("row", "id", "digest").join(roots, "digest"), "classes")
     best = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("best")
