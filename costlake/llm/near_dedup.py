@@ -200,11 +200,15 @@ def linked_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     shared = stored(banded.join(sizes, "band"), "shared-bands")
     rank = shared.groupBy("row").agg(F.sum("size").alias("rank"))
-    ranked = stored(rank.join(texts.select("row", "brief"), "row"), "ranked-texts")
+    ranked = stored(rank.join(texts.select("row", "id", "digest", "brief"), "row"), "ranked-texts")
+    # All rounds read the texts that share a band from here, not from the whole corpus.
+    same = (ranked["digest"] == docs["digest"]) & ranked["id"].eqNullSafe(docs["id"])
+    whole = stored(ranked.join(docs, same).select("row", "text"), "compared-texts", compression="zstd")
+    ranked = ranked.select("row", "rank", "brief")
     nearest = NEAREST
     found = stored(_likely_pairs(_first_groups(shared, ranked), nearest), "likely-pairs")
     tried = found.filter("band IS NULL").select("one", "two")
-    roots = components(verified(tried, texts, docs))
+    roots = components(verified(tried, whole))
     # Parts of large bands haven't met each other yet.
     bands = found.select("band").filter("band IS NOT NULL").unionByName(shared.filter(F.col("size") > GROUP_TEXTS).select("band"))
     while not bands.isEmpty():
@@ -214,25 +218,23 @@ def linked_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
         pairs = found.filter("band IS NULL").select("one", "two")
         new = stored(pairs.join(tried, ["one", "two"], "left_anti"), "new-pairs")
         if not new.isEmpty():
-            links = verified(new, texts, docs)
+            links = verified(new, whole)
             roots = components(roots.select(F.col("row").alias("one"), F.col("root").alias("two")).unionByName(links))
             tried = tried.unionByName(new)
         bands = found.select("band").filter("band IS NOT NULL")
     return roots
 
 
-def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose whole texts are similar enough. Every text is sent to
-    the texts that it is compared with, in parts of bounded size."""
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose whole texts (``row``, ``text``) are similar enough. Every
+    text is sent to the texts that it is compared with, in parts of bounded size."""
     part = F.pmod(F.xxhash64("two"), F.lit(64))
     # Texts compared with many others share the work among several tasks.
     pairs = pairs.select("one", "two", part.alias("part"))
     asked = pairs.select("one", "part", F.col("two").alias("row"), F.lit(1).alias("member")).unionByName(
         pairs.select("one", "part", F.col("one").alias("row"), F.lit(0).alias("member")).distinct()
     )
-    named = asked.join(texts.select("row", "id", "digest"), "row")
-    same = (named["digest"] == docs["digest"]) & named["id"].eqNullSafe(docs["id"])
-    sent = named.join(docs, same).select("one", "part", "member", "row", "text")
+    sent = asked.join(texts, "row").select("one", "part", "member", "row", "text")
     dealt = sent.repartition("one", "part").sortWithinPartitions("one", "part", "member")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
