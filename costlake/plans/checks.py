@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, last_days, on_day, utc_date
-from ..functions.money import to_money
+from ..functions.money import rnd, to_money
+from ..operators.ledger import REGULAR, credit_total
 from ..operators.series import B, DAY, E, day_col, month_col, top_k, usage_rows, with_day
-from .diagnostics import raw_credit_total
 
 
 def _window(ledger: DataFrame, as_of, days: int) -> DataFrame:
@@ -50,19 +50,18 @@ def reconcile_costs(ledger: DataFrame, billing: DataFrame, *, as_of, days: int =
     src = (
         last_days(billing, as_of, days, "usage_start_time")
         .groupBy(utc_date("usage_start_time").alias("usage_date"))
-        .agg(F.sum(to_money("cost")).alias("_sc"), F.sum(to_money(raw_credit_total())).alias("_scr"))
-        .select("usage_date", *(F.col(c).cast("double").alias(c) for c in ("_sc", "_scr")))
-        .select("usage_date", "_sc", (F.col("_sc") + F.coalesce(F.col("_scr"), F.lit(0.0))).alias("_se"))
+        .agg(F.sum(to_money("cost")).alias("_sc"), F.sum(credit_total()).alias("_credits"))
+        .select("usage_date", "_sc", (F.col("_sc") + F.col("_credits")).alias("_se"))
     )
     j = led.join(src, "usage_date", "full")
     return j.select(
         "usage_date",
-        F.round("_lb", 2).cast("double").alias("ledger_billed_cost"),
-        F.round("_sc", 2).alias("source_cost"),
-        F.round(F.col("_lb").cast("double") - F.col("_sc"), 4).alias("cost_difference"),
-        F.round("_le", 2).cast("double").alias("ledger_effective_cost"),
-        F.round("_se", 2).alias("source_effective_cost"),
-        F.round(F.col("_le").cast("double") - F.col("_se"), 4).alias("effective_cost_difference"),
+        rnd("_lb", 2).alias("ledger_billed_cost"),
+        rnd("_sc", 2).alias("source_cost"),
+        rnd(F.col("_lb") - F.col("_sc"), 4).alias("cost_difference"),
+        rnd("_le", 2).alias("ledger_effective_cost"),
+        rnd("_se", 2).alias("source_effective_cost"),
+        rnd(F.col("_le") - F.col("_se"), 4).alias("effective_cost_difference"),
     ).orderBy(F.col("usage_date").desc())
 
 
@@ -333,3 +332,43 @@ def check_billing_present(billing: DataFrame, *, as_of, days: int = 7) -> DataFr
 def check_prices_present(prices: DataFrame, *, price_date) -> DataFrame:
     """Price rows on the snapshot date; 0 means no list prices."""
     return on_day(prices, as_date(price_date), "export_time").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# ------------------------------------------------------------- two ledgers
+
+
+def compare_ledgers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per service, what changed between two ledgers of the same charges:
+    rows, usage without a list price, effective cost, and ``repriced``, the
+    price tiers whose list prices differ (no price counts as a price).
+
+    Charges are first combined per price tier, so a service with most of the
+    charges is spread over its tiers and nothing is joined."""
+    no_cost = F.lit(0).cast("decimal(38,9)")
+
+    def side(ledger: DataFrame, is_new: bool) -> DataFrame:
+        return ledger.select("ServiceName", "SkuPriceId", "ListUnitPrice", "x_CostType", E, F.lit(is_new).alias("_new"))
+
+    unpriced = (F.col("x_CostType") == REGULAR) & F.col("ListUnitPrice").isNull()
+    prices = F.struct("ListUnitPrice")
+    of = {"old": ~F.col("_new"), "new": F.col("_new")}
+    tiers = side(old, False).unionByName(side(new, True)).groupBy("ServiceName", "SkuPriceId").agg(
+        *(F.count_if(c).alias(f"{k}_rows") for k, c in of.items()),
+        *(F.count_if(c & unpriced).alias(f"{k}_unpriced") for k, c in of.items()),
+        *(F.sum(F.when(c, F.col(E))).alias(f"{k}_cost") for k, c in of.items()),
+        *(F.array_sort(F.collect_set(F.when(c, prices))).alias(f"{k}_prices") for k, c in of.items()),
+    )
+    changed = F.col("SkuPriceId").isNotNull() & (F.col("old_prices") != F.col("new_prices"))
+    services = tiers.groupBy("ServiceName").agg(
+        *(F.sum(f"{k}_{c}").alias(f"{k}_{c}") for c in ("rows", "unpriced", "cost") for k in of), F.count_if(changed).alias("repriced")
+    )
+    costs = {f"{k}_cost": rnd(F.coalesce(F.col(f"{k}_cost"), no_cost), 2) for k in of}
+    return services.withColumns(costs).orderBy(F.col("ServiceName").asc_nulls_first())
+
+
+def require_equal(found: DataFrame, wanted: DataFrame) -> None:
+    """Fail unless two reports hold the same rows."""
+    for one, other, what in ((found, wanted, "unexpected"), (wanted, found, "missing")):
+        rows = one.exceptAll(other).limit(5).collect()
+        if rows:
+            raise ValueError(f"reports differ, {what} rows: {rows}")

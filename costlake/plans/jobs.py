@@ -8,17 +8,23 @@ Run settings (``as_of``, price snapshot date, account id, provider) come from
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..functions.dates import first_of_month
+from ..functions.dates import as_date, first_of_month
 from ..operators.ledger import GROSS, NET
 from ..settings import RunSettings
-from ..sources import storage
+from ..sources import publishing, storage
 from ..sources.storage import new_run_dir
 from ..sources.writers import export_report, read_csv
-from . import checks, diagnostics, forecasts, insights, packs, presets, reports, tables
+from . import billing, checks, diagnostics, forecasts, insights, packs, planning, presets, reports, tables
+
+
+# Name of the table that the materialised ledger is kept under.
+STORED_LEDGER = "stored_ledger"
 
 
 def _ctx(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, RunSettings]:
@@ -421,16 +427,100 @@ def tagged_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.tagged_spend_share(led, as_of=s.as_of)
 
 
+# ------------------------------------------------------ billing and planning
+
+
+def invoice_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.invoice_statement(tables.billing(spark, tables_dir))
+
+
+def team_chargeback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.team_chargeback(tables.billing(spark, tables_dir))
+
+
+def repeated_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the export with each charge once, and the extra copies apart for
+    review, as ``charges-once`` and ``extra-copies`` in the shared folder.
+    Return what the copies overstate. The cleaned export has the number of
+    deliveries as one more column, which readers of exports leave out."""
+    charges = storage.stored(billing.charges_once(tables.billing(spark, tables_dir)), "charges-once")
+    storage.stored(billing.extra_copies(charges), "extra-copies")
+    return billing.repeated_charges(charges)
+
+
+def commitment_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return planning.commitment_opportunities(led, as_of=s.as_of)
+
+
+def cost_growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.cost_growth_drivers(_ctx(spark, tables_dir)[0])
+
+
+def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    led, s = _ctx(spark, tables_dir)
+    return planning.forecast_vs_actual(led, as_of=s.as_of)
+
+
 # ------------------------------------------------------- storage and packs
 
 
 def materialize_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the gross ledger partitioned by charge date (in a fresh folder
-    of the shared checkpoint folder) and return the stored table."""
-    led = tables.ledger(spark, tables_dir, billed=GROSS)
-    path = new_run_dir(spark, "ledger")
-    storage.materialize_ledger(led, path)
-    return storage.read_ledger(spark, path)
+    """Store the gross ledger, partitioned by charge date, as the table
+    ``stored_ledger`` and return it. A rerun replaces the table."""
+    return publishing.publish(tables.ledger(spark, tables_dir, billed=GROSS), STORED_LEDGER)
+
+
+def publish_ledger(spark: SparkSession, tables_dir: str, old_price_date: str = "2025-06-15") -> DataFrame:
+    """Move the published ledger from the prices of ``old_price_date`` to those
+    of ``costlake.priceDate``, and report per service what that changed.
+
+    The name stands for the old ledger until the new one is stored whole."""
+    s = RunSettings.from_conf(spark)
+    charges = tables.billing(spark, tables_dir)
+    old = publishing.publish(tables.ledger_from(spark, charges, tables_dir, dataclasses.replace(s, price_date=as_date(old_price_date))))
+    version = publishing.store_version(tables.ledger_from(spark, charges, tables_dir, s))
+    changes = storage.stored(checks.compare_ledgers(old, spark.table(version)), "ledger-changes")
+    publishing.switch_to(spark, version)
+    return changes
+
+
+def monthly_service_cost_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly cost per service, answered from the stored ledger's charge
+    dates alone. Fails if the ledger built from the exports gives other rows."""
+    as_of = RunSettings.from_conf(spark).as_of
+    fresh = storage.stored(monthly_service_cost(spark, tables_dir), "monthly-cost")
+    kept = storage.stored(checks.monthly_service_cost(materialize_ledger(spark, tables_dir), as_of=as_of), "monthly-cost")
+    checks.require_equal(kept, fresh)
+    return kept.orderBy(F.col("month").desc(), F.col("monthly_cost").desc_nulls_last())
+
+
+# Arguments for a closer look than the presets' defaults: short windows, few
+# rows, another tag key and service.
+CLOSE_LOOK = {
+    "get_total_spend": {"days_back": 7},
+    "get_cost_by_service": {"days_back": 7, "limit_results": 5},
+    "get_cost_by_region": {"days_back": 7},
+    "get_daily_costs": {"days_back": 7},
+    "find_cost_anomalies": {"lookback_days": 60, "recent_days": 14},
+    "forecast_next_month": {"history_days": 30},
+    "forecast_by_service": {"history_days": 30},
+    "check_budget_runway": {"monthly_budget": 2000},
+    "find_commitment_savings": {"months_back": 3},
+    "find_untagged_resources": {"days_back": 14},
+    "get_cost_by_tag": {"tag_key": "environment", "days_back": 7},
+    "compare_regional_pricing": {"service_name": "Warehouse Query", "days_back": 60},
+    "get_month_over_month_growth": {"months_back": 3},
+    "get_top_resources": {"days_back": 7, "limit_results": 5},
+    "analyze_credit_usage": {"months_back": 3},
+    "forecast_amortized_costs": {"months_back": 6, "min_cost_threshold": 50},
+}
+
+
+def preset_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure of the presets, run with the arguments of a closer look."""
+    led, s = _ctx(spark, tables_dir)
+    return packs.preset_figures(led, CLOSE_LOOK, as_of=s.as_of, work_dir=new_run_dir(spark, "preset-figures"))
 
 
 def report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:

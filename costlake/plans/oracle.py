@@ -4,11 +4,12 @@ Each ``sql/<query>.sql`` states one query over the raw tables registered as
 views (``billing_export``, ``price_export``, ``region_catalog``,
 ``monthly_budgets``). Report statements read a relation ``gross_ledger``,
 which ``sql/gross_ledger.sql`` defines from the raw tables; it is prepended
-as a common table expression. ``$AS_OF``-style tokens take the run settings.
+as a common table expression (``old_ledger`` too, where it is read). ``$AS_OF``-style tokens take the run settings.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from importlib import resources
 
@@ -17,6 +18,9 @@ from ..settings import RunSettings
 SQL_PACKAGE = "costlake.plans.sql"
 LEDGER_SQL = "gross_ledger.sql"
 
+# Snapshot that prices ``old_ledger``, the ledger before a change of prices.
+OLD_PRICE_DATE = dt.date(2025, 6, 15)
+
 
 def _read(name: str) -> str:
     return resources.files(SQL_PACKAGE).joinpath(name).read_text(encoding="utf-8")
@@ -59,6 +63,8 @@ def with_ledger(sql: str, settings: RunSettings | None = None) -> str:
     if "gross_ledger" not in body:
         return body
     cte = f"gross_ledger AS (\n{ledger_sql(settings)}\n)"
+    if "old_ledger" in body:
+        cte += f",\nold_ledger AS (\n{ledger_sql(dataclasses.replace(settings, price_date=OLD_PRICE_DATE))}\n)"
     lines = body.splitlines()
     comments = [ln for ln in lines if ln.lstrip().startswith("--")]
     head = "\n".join(ln for ln in lines if not ln.lstrip().startswith("--")).lstrip()

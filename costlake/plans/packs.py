@@ -9,15 +9,17 @@ and normalised once per pack, and a lost executor only re-reads files.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import inspect
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType
 
-from ..functions.dates import add_months, as_date, on_or_after
-from ..sources.storage import materialize_ledger, read_ledger
+from ..functions.dates import add_months, as_date, last_days, on_or_after
+from ..sources.storage import materialize_ledger, read_ledger, stored
 from ..sources.writers import export_report, read_csv
 from . import checks, diagnostics, forecasts, presets
 
@@ -79,14 +81,14 @@ PACKS["all"] = [
 PACKS["cost_operations"] = PACKS["finops"]
 
 
-def report_start(report: str, as_of: dt.date) -> dt.date:
-    """Earliest charge date that a preset reads with its default arguments.
-    The budget runway has no window argument: it reads from the month's start
-    or 30 days back."""
-    defaults = {k: p.default for k, p in inspect.signature(getattr(presets, report)).parameters.items()}
-    if "months_back" in defaults:
-        return add_months(as_of, -defaults["months_back"])
-    days = [defaults[k] for k in ("days_back", "history_days", "lookback_days") if k in defaults]
+def report_start(report: str, as_of: dt.date, **arguments) -> dt.date:
+    """Earliest charge date that a preset reads with these arguments and its
+    defaults. The budget runway has no window argument: it reads from the
+    month's start or 30 days back."""
+    known = {k: p.default for k, p in inspect.signature(getattr(presets, report)).parameters.items()} | arguments
+    if "months_back" in known:
+        return add_months(as_of, -known["months_back"])
+    days = [known[k] for k in ("days_back", "history_days", "lookback_days") if k in known]
     return as_of - dt.timedelta(days=days[0] if days else 31)
 
 
@@ -141,6 +143,62 @@ def report_pack(
     return out
 
 
+# ------------------------------------------------------------- figures
+
+# Columns that name a row of each preset's result; the budget runway has one row.
+PRESET_KEYS = {
+    "get_total_spend": ["billing_month", "currency"],
+    "get_cost_by_service": ["ServiceName"],
+    "get_cost_by_region": ["RegionId", "RegionName"],
+    "get_daily_costs": ["usage_date"],
+    "find_cost_anomalies": ["usage_date", "ServiceName"],
+    "forecast_next_month": ["forecast_month"],
+    "forecast_by_service": ["ServiceName"],
+    "check_budget_runway": [],
+    "find_commitment_savings": ["month", "CommitmentDiscountCategory"],
+    "find_untagged_resources": ["ServiceName", "ResourceType", "ResourceId", "ResourceName", "RegionName"],
+    "get_cost_by_tag": ["tag_key", "tag_value"],
+    "compare_regional_pricing": ["ServiceName", "RegionName", "ConsumedUnit"],
+    "get_month_over_month_growth": ["month", "ServiceName"],
+    "get_top_resources": ["ResourceType", "ResourceId", "ResourceName", "ServiceName", "RegionName"],
+    "analyze_credit_usage": ["month", "credit_type"],
+    "forecast_amortized_costs": ["billing_month", "ProviderName", "ServiceCategory", "ServiceName", "ChargeCategory"],
+}
+
+
+def figures(report: DataFrame, keys: list[str]) -> DataFrame:
+    """A report in long form: ``row_key`` (the key columns as text, an array's
+    elements in its place), ``measure`` and ``value`` for each numeric column."""
+    parts = []
+    for key in keys:
+        if isinstance(report.schema[key].dataType, ArrayType):
+            parts.append(F.coalesce(F.col(key).cast("array<string>"), F.array(F.lit(None).cast("string"))))
+        else:
+            parts.append(F.array(F.col(key).cast("string")))
+    numbers = [f.name for f in report.schema if isinstance(f.dataType, NumericType) and f.name not in keys]
+    measures = F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in numbers]))
+    row_key = F.flatten(F.array(*parts)) if parts else F.array().cast("array<string>")
+    return report.select(row_key.alias("row_key"), measures.alias("_m")).select("row_key", "_m.measure", "_m.value")
+
+
+def preset_figures(ledger: DataFrame, arguments: dict[str, dict], *, as_of, work_dir: str) -> DataFrame:
+    """Run presets, each with its own arguments, and return every figure they
+    report, e.g. to compare two runs or ledgers. The rows that the widest
+    window needs are stored once in ``work_dir``. A window, limit or budget
+    that is not positive fails."""
+    as_of = as_date(as_of)
+    # Wrong arguments fail here, before anything is written.
+    for name, chosen in arguments.items():
+        getattr(presets, name)(ledger, as_of=as_of, **chosen)
+    start = min(report_start(name, as_of, **chosen) for name, chosen in arguments.items())
+    kept = write_slice(ledger, start, os.path.join(work_dir, "_ledger_slice"))
+    found = [
+        figures(getattr(presets, name)(kept, as_of=as_of, **chosen), PRESET_KEYS[name]).select(F.lit(name).alias("preset"), "*")
+        for name, chosen in arguments.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 # --------------------------------------------------------- validation
 
 
@@ -287,8 +345,13 @@ def cost_discrepancy_diagnosis(ledger: DataFrame, billing: DataFrame, *, as_of,
     """One row per day explaining the gap between ledger and export: row
     counts on both sides (extra ledger rows mean duplicated price rows), cost
     with and without credits on both sides, credits, cost outside regular
-    usage, and a short finding."""
+    usage, the largest credited charges, and a short finding.
+
+    The window's raw rows are stored once, with the columns that the
+    diagnostics use, so the export is scanned once and the ledger once."""
     as_of = as_date(as_of)
+    used = ["usage_start_time", "export_time", "service", "sku", "cost", "cost_type", "credits"]
+    billing = stored(last_days(billing, as_of, days, "usage_start_time").select(*used), "diagnosed-charges")
     dist = diagnostics.credit_distribution(billing, as_of=as_of, days=days).select(
         "usage_date", F.col("total_rows").alias("source_rows"), "rows_with_credits", "total_credits"
     )
@@ -314,7 +377,12 @@ def cost_discrepancy_diagnosis(ledger: DataFrame, billing: DataFrame, *, as_of,
         .groupBy("usage_date")
         .agg(F.count(F.lit(1)).alias("credit_types"))
     )
-    j = dist.join(meth, "usage_date", "full").join(gap, "usage_date", "full").join(types, "usage_date", "left").join(kinds, "usage_date", "left")
+    sample = diagnostics.sample_credited_rows(billing, as_of=as_of, days=days)
+    charge = F.struct(F.abs("cost").alias("size"), "service", "sku", "cost", "total_credits", "effective_cost")
+    largest = sample.groupBy("usage_date").agg(F.sort_array(F.collect_list(charge), asc=False).alias("largest_credited_charges"))
+    j = dist.join(meth, "usage_date", "full").join(gap, "usage_date", "full")
+    for part in (types, kinds, largest):
+        j = j.join(part, "usage_date", "left")
     billed_gap = F.round(F.col("ledger_billed_cost") - F.col("source_cost"), 4)
     eff_gap = F.round(F.col("ledger_effective_cost") - F.col("source_effective_cost"), 4)
     extra = F.col("ledger_rows") - F.col("source_rows")
@@ -343,6 +411,7 @@ def cost_discrepancy_diagnosis(ledger: DataFrame, billing: DataFrame, *, as_of,
         F.coalesce("credit_types", F.lit(0)).alias("credit_types"),
         F.coalesce("non_regular_cost", F.lit(0.0)).alias("non_regular_cost"),
         F.coalesce("non_regular_types", F.lit(0)).alias("non_regular_types"),
+        F.transform("largest_credited_charges", lambda c: c.dropFields("size")).alias("largest_credited_charges"),
         finding.alias("finding"),
     ).orderBy(F.col("usage_date").desc())
 

@@ -12,7 +12,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -42,10 +42,15 @@ def _partitioned(ledger: DataFrame, rebalance: bool) -> DataFrame:
     return out.hint("rebalance", CHARGE_DATE) if rebalance else out
 
 
+def write_partitioned(ledger: DataFrame, rebalance: bool = True) -> DataFrameWriter:
+    """A Parquet writer of the whole ledger, partitioned by ``charge_date``."""
+    return _partitioned(ledger, rebalance).write.format("parquet").partitionBy(CHARGE_DATE)
+
+
 def materialize_ledger(ledger: DataFrame, path: str, rebalance: bool = True) -> str:
     """Write the whole ledger to ``path``, partitioned by ``charge_date``,
     replacing whatever table was there (a rerun leaves the same rows)."""
-    _partitioned(ledger, rebalance).write.mode("overwrite").partitionBy(CHARGE_DATE).parquet(path)
+    write_partitioned(ledger, rebalance).mode("overwrite").save(path)
     return path
 
 

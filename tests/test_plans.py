@@ -93,13 +93,16 @@ def window_inputs(text: str) -> list[str]:
 WINDOWED = [
     "daily_trend", "cost_anomalies", "mom_growth", "pricing_mix", "untagged_resources", "cost_by_service",
     "publisher_spend", "amortized_forecast", "forecast_amortized_costs", "get_daily_costs", "seasonal_forecast",
-    "quarterly_forecast", "get_month_over_month_growth", "anomaly_resources",
+    "quarterly_forecast", "get_month_over_month_growth", "commitment_opportunities", "cost_growth_drivers",
 ]
 
 
 def test_windows_run_over_aggregated_rows_only(spark, sf0001):
-    for name in WINDOWED:
-        df = getattr(jobs, name)(spark, sf0001)
+    reports_ = {name: getattr(jobs, name)(spark, sf0001) for name in WINDOWED}
+    # The anomaly follow-up stores its flags, so the windows are in the plan of the flags.
+    as_of = RunSettings().as_of
+    reports_["flagged_service_days"] = reports.flagged_service_days(tables.ledger(spark, sf0001), as_of=as_of, days=30, recent_days=7)
+    for name, df in reports_.items():
         text = df._jdf.queryExecution().executedPlan().toString()
         inputs = window_inputs(text)
         assert inputs, name

@@ -72,6 +72,16 @@ def test_stream_restarts_from_its_checkpoint(spark, sf0001, tmp_path):
     assert again.count() == result.count()
 
 
+def test_stream_writes_few_files_per_charge_date(spark, sf0001, tmp_path):
+    s = RunSettings()
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    tables.billing(spark, sf0001).filter("usage_start_time >= '2025-12-01'").repartition(12).write.parquet(landing)
+    build = functools.partial(tables.ledger_from, spark, tables_dir=sf0001, settings=s)
+    files = run_stream_once(spark, landing, build, out, ckpt, files_per_date=2).inputFiles()
+    per_date = [f.rsplit("/", 2)[1] for f in files]
+    assert 1 <= max(map(per_date.count, per_date)) <= 2
+
+
 def test_csv_export_serialises_nested_columns(spark, sf0001, tmp_path):
     s = RunSettings()
     led = tables.ledger(spark, sf0001, s).limit(5)
