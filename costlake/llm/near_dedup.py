@@ -9,17 +9,20 @@ in a register with a probability equal to their similarity, and a run's process
 is followed only until it can't change any register.
 
 Registers are banded, and texts that share a band are candidates. Copies of one
-text take part once. In each group of candidates a text is paired with the most
-central text that it is likely linked to (the one that agrees with the most
-others) and with those most like it, so the first round takes a few pairs per
-text. Pairs are verified on their whole multisets, and links are joined into
-classes. Each further round takes more pairs per text, only between classes and
-none twice, until no likely pair is left: the order saves work, and no text is
-given up because those most like it failed.
-
-A pair at 0.8 shares no band with a probability of 3 in a million. Groups over
-``GROUP_TEXTS`` are first compared in parts, each with the group's most central
-text; later rounds compare each part with every other one.
+text take part once. In each group of candidates a text is first paired with the
+most central text that it is likely linked to (the one that agrees with the most
+others) and with those most like it, which are a few pairs per text. Pairs are
+verified on their whole multisets, and links are joined into classes.
+
+That decides most texts. Where a group still holds likely pairs between classes,
+the texts of these pairs are brought together and all their similarities are
+computed at once, as products of a matrix of texts by word runs. Only links that
+join classes leave the task, so neither pairs nor rows grow with the square of a
+group, and no text is given up because those most like it failed.
+
+A pair at 0.8 shares no band with a probability of 3 in a million. Groups of
+over ``GROUP_TEXTS`` texts or ``GROUP_RUNS`` word runs are compared in parts:
+first each part with the group's most central text, then with every other part.
 
 Words are lower-cased runs of digits, letters and non-ASCII characters. Null
 texts count as empty; texts without words are near duplicates of equal texts only.
@@ -46,15 +49,17 @@ ROWS = 4
 REGISTERS = BANDS * ROWS
 
 GROUP_TEXTS = 1000
+GROUP_RUNS = 1_000_000
 
 # Share of equal registers from which a pair is verified; the standard error at
 # the similarity sought is 0.04.
 LIKELY = 0.64
 
-# Most similar texts of a group that a text is paired with in the first round,
-# and how many times more in each further one.
+# Most similar texts of a group that a text is first paired with.
 NEAREST = 2
-MORE = 8
+
+# Columns of the matrix of texts by word runs that are multiplied at once.
+COLUMNS = 4096
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,7 +118,8 @@ def signatures(run: np.ndarray, count: np.ndarray, text: np.ndarray, texts: int)
 
 
 def _sign(docs: DataFrame) -> DataFrame:
-    """Each row's bands and a byte per register, with a ``row`` number."""
+    """Each row's bands, a byte per register and its number of distinct word
+    ``runs``, with a ``row`` number."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = task_id()
@@ -125,22 +131,20 @@ def _sign(docs: DataFrame) -> DataFrame:
                 band = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(ROWS):
                     band = _mixed(band * _MIX + point[:, k::ROWS])
-                wordless = np.bincount(text, minlength=n) == 0
-                bands = [[] if w else b for w, b in zip(wordless, band.view(np.int64).tolist())]
+                runs = np.bincount(text, minlength=n)
+                bands = [b if r else [] for r, b in zip(runs, band.view(np.int64).tolist())]
                 brief = [x.tobytes() for x in (point >> np.uint64(56)).astype(np.uint8)]
                 rows = pa.array(np.arange(row, row + n), pa.int64())
-                columns = [rows, block.column("id"), block.column("digest"), pa.array(bands, pa.list_(pa.int64())), pa.array(brief, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "digest", "bands", "brief"])
+                columns = [rows, block.column("id"), block.column("digest"), pa.array(bands, pa.list_(pa.int64())), pa.array(brief, pa.binary()), pa.array(runs, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "digest", "bands", "brief", "runs"])
                 row += n
 
-    return docs.mapInArrow(sign, "row long, id long, digest binary, bands array<long>, brief binary")
+    return docs.mapInArrow(sign, "row long, id long, digest binary, bands array<long>, brief binary, runs long")
 
 
-def _likely_pairs(groups: DataFrame, nearest: int) -> DataFrame:
-    """Pairs worth verifying in each group of ``members`` (rank, row, class,
-    part, brief), at most about ``nearest`` per text. If a group has more, its
-    ``band`` comes in a row without a pair. Where members are of two parts,
-    only texts of different parts are paired."""
+def _likely_pairs(groups: DataFrame) -> DataFrame:
+    """Pairs worth verifying in each group of ``members`` (rank, row, brief), a
+    few per text. If a group has more, its ``band`` comes in a row without a pair."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,16 +152,12 @@ def _likely_pairs(groups: DataFrame, nearest: int) -> DataFrame:
             for band, members in zip(batch.column("band").to_pylist(), batch.column("members")):
                 members = sorted(members.as_py(), key=lambda m: (-m["rank"], m["row"]))
                 members = list({m["row"]: m for m in members}.values())
-                row, kind, part = (np.array([m[c] for m in members]) for c in ("row", "class", "part"))
-                if (kind == kind[0]).all():
-                    continue
+                row, left = np.array([m["row"] for m in members]), False
                 brief = np.frombuffer(b"".join(m["brief"] for m in members), np.uint8).reshape(-1, REGISTERS)
-                single, left = (part == part[0]).all(), False
                 for k in range(1, len(row)):
-                    other = np.flatnonzero((kind[:k] != kind[k]) & (single | (part[:k] != part[k])))
-                    alike = (brief[other] == brief[k]).mean(axis=1)
-                    likely, alike = other[alike >= LIKELY], alike[alike >= LIKELY]
-                    found = {*likely[:1].tolist(), *likely[np.argsort(-alike, kind="stable")[:nearest]].tolist()}
+                    alike = (brief[:k] == brief[k]).mean(axis=1)
+                    likely = np.flatnonzero(alike >= LIKELY)
+                    found = {*likely[:1].tolist(), *likely[np.argsort(-alike[likely], kind="stable")[:NEAREST]].tolist()}
                     left |= len(found) < len(likely)
                     one += row[list(found)].tolist()
                     two += [int(row[k])] * len(found)
@@ -172,8 +172,7 @@ def _likely_pairs(groups: DataFrame, nearest: int) -> DataFrame:
 
 def _first_groups(shared: DataFrame, ranked: DataFrame) -> DataFrame:
     """The texts of each band, large bands in parts that share the most central text."""
-    member = F.struct("rank", "row", F.col("row").alias("class"), F.lit(0).cast("long").alias("part"), "brief").alias("member")
-    known = shared.join(ranked, "row").select("band", "size", "row", member)
+    known = shared.join(ranked, "row").select("band", "size", "row", F.struct("rank", "row", "brief").alias("member"))
     parts = F.ceil(F.col("size") / GROUP_TEXTS)
     dealt = known.select("band", F.pmod(F.xxhash64("row", "band"), parts).alias("part"), "member")
     large = known.filter(F.col("size") > GROUP_TEXTS).groupBy("band").agg(F.max("member").alias("member"), F.max(parts).alias("parts"))
@@ -181,17 +180,79 @@ def _first_groups(shared: DataFrame, ranked: DataFrame) -> DataFrame:
     return dealt.unionByName(centre).groupBy("band", "part").agg(F.collect_list("member").alias("members"))
 
 
-def _further_groups(shared: DataFrame, ranked: DataFrame, roots: DataFrame) -> DataFrame:
-    """The texts of each band that has several classes, large bands as all pairs of their parts."""
-    placed = shared.join(roots, "row", "left").withColumn("class", F.coalesce("root", "row"))
-    mixed = placed.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b")
-    parts = F.when(F.col("size") > GROUP_TEXTS, F.ceil(2 * F.col("size") / GROUP_TEXTS)).otherwise(F.lit(1)).cast("long")
-    known = placed.join(mixed.select("band"), "band", "left_semi").withColumn("parts", parts)
-    dealt = known.withColumn("part", F.pmod(F.xxhash64("row", "band"), "parts")).join(ranked, "row")
-    member = F.struct("rank", "row", "class", "part", "brief").alias("member")
+def _mixed_groups(shared: DataFrame, ranked: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts of each band that has several classes, large bands as all pairs (``a``, ``b``) of their parts."""
+    placed = shared.join(ranked, "row").join(roots, "row", "left").withColumn("class", F.coalesce("root", "row"))
+    sums = [F.min("class").alias("least"), F.max("class").alias("most"), F.count(F.lit(1)).alias("texts"), F.sum("runs").alias("all_runs")]
+    share = F.greatest(F.col("texts") / GROUP_TEXTS, F.col("all_runs") / GROUP_RUNS)
+    parts = F.when(share > 1, F.ceil(2 * share)).otherwise(F.lit(1)).cast("long")
+    mixed = placed.groupBy("band").agg(*sums).filter("least <> most").select("band", parts.alias("parts"))
+    dealt = placed.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("row", "band"), "parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    met = dealt.select("band", "part", member, other)
-    return met.groupBy("band", F.least("part", "other"), F.greatest("part", "other")).agg(F.collect_list("member").alias("members"))
+    met = dealt.select("band", "parts", "part", F.struct("row", "class", "brief").alias("member"), other).filter("parts = 1 OR part <> other")
+    pair = F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")
+    return met.groupBy("band", *pair).agg(F.collect_list("member").alias("members"))
+
+
+def _undecided(groups: DataFrame) -> DataFrame:
+    """The members of each group that are likely linked to one of another class."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, members = batch.select(["band", "a", "b"]).to_pylist(), batch.column("members")
+            for key, group in zip(keys, members):
+                group = group.as_py()
+                row, kind = (np.array([m[c] for m in group]) for c in ("row", "class"))
+                brief = np.frombuffer(b"".join(m["brief"] for m in group), np.uint8).reshape(-1, REGISTERS)
+                chosen = np.zeros(len(row), bool)
+                for k in range(1, len(row)):
+                    likely = (kind[:k] != kind[k]) & ((brief[:k] == brief[k]).mean(axis=1) >= LIKELY)
+                    chosen[:k] |= likely
+                    chosen[k] |= likely.any()
+                columns = {**{n: np.full(chosen.sum(), v) for n, v in key.items()}, "row": row[chosen], "class": kind[chosen]}
+                yield pa.RecordBatch.from_pydict({n: pa.array(x, pa.int64()) for n, x in columns.items()})
+
+    return groups.mapInArrow(choose, "band long, a long, b long, row long, class long")
+
+
+def similar(run: np.ndarray, count: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """Which of the multisets of :func:`multisets` are similar enough, as a matrix."""
+    # A run that occurs three times is three members: the first, the second and the third.
+    member = np.repeat(run, count)
+    copy = np.arange(len(member)) - np.repeat(np.cumsum(count) - count, count)
+    owner, size = np.repeat(text, count), np.bincount(text, count, texts)
+    _, column, held = np.unique(_mixed(member + copy.astype(np.uint64) * _MIX), return_inverse=True, return_counts=True)
+    common = held[column] > 1
+    owner, column = owner[common], (np.cumsum(held > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((texts, texts))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [low, low + COLUMNS])
+        held_by = np.zeros((texts, COLUMNS), np.float32)
+        held_by[owner[a:b], column[a:b] - low] = 1
+        shared += held_by @ held_by.T
+    return shared >= SIMILARITY * (size[:, None] + size - shared)
+
+
+def _class_links(undecided: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between classes (``one``, ``two``) that have similar texts in one group."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        kind = np.asarray(group.column("class"))
+        run, count, text = multisets(group.column("text").combine_chunks())
+        linked = similar(run, count, text, len(kind)) | (kind[:, None] == kind)
+        least = kind
+        while True:
+            below = np.where(linked, least, np.iinfo(np.int64).max).min(axis=1)
+            if (below == least).all():
+                break
+            least = below
+        moved = least != kind
+        return pa.table({"one": pa.array(kind[moved], pa.int64()), "two": pa.array(least[moved], pa.int64())})
+
+    met = undecided.join(texts, "row").select("band", "a", "b", "class", "text")
+    return met.groupBy("band", "a", "b").applyInArrow(compare, "one long, two long").distinct()
 
 
 def linked_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -200,29 +261,23 @@ def linked_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     shared = stored(banded.join(sizes, "band"), "shared-bands")
     rank = shared.groupBy("row").agg(F.sum("size").alias("rank"))
-    ranked = stored(rank.join(texts.select("row", "id", "digest", "brief"), "row"), "ranked-texts")
-    # All rounds read the texts that share a band from here, not from the whole corpus.
+    ranked = stored(rank.join(texts.select("row", "id", "digest", "brief", "runs"), "row"), "ranked-texts")
+    # Both comparisons read the texts that share a band from here, not from the whole corpus.
     same = (ranked["digest"] == docs["digest"]) & ranked["id"].eqNullSafe(docs["id"])
     whole = stored(ranked.join(docs, same).select("row", "text"), "compared-texts", compression="zstd")
-    ranked = ranked.select("row", "rank", "brief")
-    nearest = NEAREST
-    found = stored(_likely_pairs(_first_groups(shared, ranked), nearest), "likely-pairs")
-    tried = found.filter("band IS NULL").select("one", "two")
-    roots = components(verified(tried, whole))
+    ranked = ranked.select("row", "rank", "brief", "runs")
+    found = stored(_likely_pairs(_first_groups(shared, ranked)), "likely-pairs")
+    roots = components(verified(found.filter("band IS NULL").select("one", "two"), whole))
     # Parts of large bands haven't met each other yet.
     bands = found.select("band").filter("band IS NOT NULL").unionByName(shared.filter(F.col("size") > GROUP_TEXTS).select("band"))
-    while not bands.isEmpty():
-        nearest *= MORE
-        shared = stored(shared.join(bands.distinct(), "band", "left_semi"), "shared-bands")
-        found = stored(_likely_pairs(_further_groups(shared, ranked, roots), nearest), "likely-pairs")
-        pairs = found.filter("band IS NULL").select("one", "two")
-        new = stored(pairs.join(tried, ["one", "two"], "left_anti"), "new-pairs")
-        if not new.isEmpty():
-            links = verified(new, whole)
-            roots = components(roots.select(F.col("row").alias("one"), F.col("root").alias("two")).unionByName(links))
-            tried = tried.unionByName(new)
-        bands = found.select("band").filter("band IS NOT NULL")
-    return roots
+    groups = _mixed_groups(shared.join(bands.distinct(), "band", "left_semi"), ranked, roots)
+    undecided = stored(_undecided(groups), "undecided-texts")
+    links = stored(_class_links(undecided, whole), "class-links")
+    if links.isEmpty():
+        return roots
+    joined = components(links)
+    later = joined.select(F.col("row").alias("root"), F.col("root").alias("later"))
+    return roots.join(later, "root", "left").select("row", F.coalesce("later", "root").alias("root")).unionByName(joined)
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from costlake.llm import importance, mixing, spelling
+from costlake.llm import importance, mixing, near_dedup, spelling
 from costlake.llm.running import with_total_before
 from pyspark.sql import functions as F
 
@@ -174,3 +174,65 @@ def test_spelling_variants(spark, vocabulary, group_words):
 
 def test_spelling_without_words(spark, nothing):
     assert spelling.spelling_variants(nothing).count() == 0
+
+
+# ------------------------------------------------------------- near duplicates
+
+
+def shingles(text: str) -> Counter:
+    words = WORD.findall(text.translate(LOWER))
+    return Counter(" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
+
+
+def brute_force_classes(texts: list[str]) -> list[set[int]]:
+    sets, root = [shingles(t) for t in texts], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            shared = (sets[i] & sets[j]).total()
+            if shared >= 0.8 * (sets[i].total() + sets[j].total() - shared):
+                a, b = root[i], root[j]
+                root = [b if r == a else r for r in root]
+    return sorted(({i for i, r in enumerate(root) if r == c} for c in set(root)), key=min)
+
+
+def family(seed: int, texts: int, edits: tuple[int, int]) -> list[str]:
+    """Texts with a common base, each with words of its own in some places."""
+    draw = random.Random(seed)
+    base = [f"w{draw.randint(0, 500)}" for _ in range(150)]
+    found = []
+    for n in range(texts):
+        words = [*base]
+        for at in draw.sample(range(150), draw.randint(*edits)):
+            words[at] = f"own{n}x{at}"
+        found.append(" ".join(words))
+    return found
+
+
+@pytest.mark.parametrize("group_texts", [1000, 40])
+def test_near_duplicates_equal_a_search_of_all_pairs(spark, monkeypatch, group_texts):
+    monkeypatch.setattr(near_dedup, "GROUP_TEXTS", group_texts)
+    texts = family(1, 90, (0, 9)) + family(2, 60, (4, 5)) + [" ".join(["again"] * n) for n in (40, 44, 48, 60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = defaultdict(set)
+    for r in near_dedup.near_duplicates(docs).collect():
+        found[r.class_id].add(r.id)
+    want = brute_force_classes(texts)
+    assert 10 < len(want) < 140
+    assert sorted(found.values(), key=min) == want
+
+
+@pytest.mark.parametrize("texts", [100, 200, 400])
+def test_texts_sent_for_comparison_grow_with_the_texts(spark, monkeypatch, texts):
+    sent, kept = [], near_dedup.stored
+
+    def count(df, name, **options):
+        df = kept(df, name, **options)
+        if name in ("likely-pairs", "undecided-texts"):
+            sent.append(df.count())
+        return df
+
+    monkeypatch.setattr(near_dedup, "stored", count)
+    # Five changed words leave a similarity of about 0.75 between any two.
+    docs = spark.createDataFrame(list(enumerate(family(3, texts, (5, 5)))), "doc_id long, text string")
+    near_dedup.near_duplicates(docs).collect()
+    assert sum(sent) <= (3 + near_dedup.BANDS) * texts
