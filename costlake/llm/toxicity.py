@@ -137,10 +137,19 @@ def worst_words(margin: np.ndarray, at: np.ndarray, least: float) -> np.ndarray:
     return out
 
 
+def one_answer(toxic: np.ndarray) -> ToxicityModel:
+    """The model for examples of one label or none: all texts are toxic, or none is."""
+    return ToxicityModel(np.zeros(SIZE), 0.0, np.array([0.0, 0.0, 5.0 if len(toxic) and toxic.all() else -5.0]))
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, clean_share: float) -> ToxicityModel:
     """Train on labelled texts. ``clean_share`` is how many texts of the corpus
-    each clean one stands for, in relation to a toxic one."""
+    each clean one stands for, in relation to a toxic one. Unless texts of both
+    labels have words, there is nothing to tell them apart by."""
     words, at = split_words(texts, SPACES)
+    worded = toxic[np.diff(at) > 0]
+    if worded.all() or not worded.any():
+        return one_answer(worded)
     coded = words.dictionary_encode()
     known, word = coded.dictionary, np.asarray(coded.indices)
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(at))
@@ -192,7 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: st
     rows = texts.join(F.broadcast(sample), "id").orderBy("id").toArrow()
     toxic = np.array(rows.column("toxic").to_pylist(), bool)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(SIZE), 0.0, np.array([0.0, 0.0, 5.0 if len(toxic) and toxic.all() else -5.0]))
+        return one_answer(toxic)
     each = {k: n / min(n, SAMPLE_TEXTS) for k, n in sizes.items() if k is not None}
     return fit(rows.column("text").combine_chunks(), toxic, each[False] / each[True])
 
@@ -210,6 +219,12 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     return read.mapInArrow(rate, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the texts that the model finds toxic, all columns kept."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    return score(docs.select(whole, F.col(text_col).alias("text")), model).filter("toxicity < 0.5").select("doc.*")
+
+
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     read = lambda table: spark.read.parquet(f"{tables_dir}/{table}.parquet")
