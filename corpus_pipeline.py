@@ -19,7 +19,7 @@ from costlake.sources.storage import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that a model trained on the labelled documents finds toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return toxicity.score(docs, model).filter("toxicity < 0.5").drop("toxicity")
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
