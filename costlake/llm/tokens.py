@@ -25,7 +25,7 @@ MARK = "|"
 RUN_WORDS = 64
 
 # A space before more white space: such a run is split by look-ahead, so the text is encoded whole.
-SPACE_RUN = r" \s"
+SPACE_RUN = re.compile(r" \s")
 
 
 class WordEncoder:
@@ -41,8 +41,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         # So are texts that spell one of the vocabulary's own special tokens.
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([SPACE_RUN, *special]))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end_id = end_id
         mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
         self.mark_id = mark[0] if len(mark) == 1 else None
@@ -92,7 +91,7 @@ class WordEncoder:
         if not len(texts):
             return self.ids[:0], np.zeros(1, np.int64)
         heads = [t or "" for t in texts.to_pylist()]
-        whole = [bool(self.whole.search(t)) for t in heads]
+        whole = [bool(SPACE_RUN.search(t)) or any(s in t for s in self.special) for t in heads]
         # What no space precedes: a text's first word, or all of a text that is encoded whole.
         head_ids, head_size = self._encoded([t if w else t.partition(" ")[0] for t, w in zip(heads, whole)])
         split = pc.split_pattern(pc.if_else(pa.array(whole), "", texts.fill_null("")), " ")
