@@ -1,5 +1,6 @@
 """Reports that protect the bill, straight from the raw billing export: what
-each invoice charges, what every team pays, and charges delivered twice.
+each invoice charges, what every team pays, charges delivered twice, and prices
+above list.
 """
 
 from __future__ import annotations
@@ -9,15 +10,16 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, utc_date
 from ..functions.money import rnd, to_money
+from ..operators.broadcast import broadcast_if_small
 from ..operators.ledger import billing_period, charge_category, effective_cost, unified_tags
 
 
-def _total(amount: Column) -> Column:
+def total(amount: Column) -> Column:
     """Exact sum that skips NULLs and is 0 if nothing remains."""
     return F.coalesce(F.sum(amount), F.lit(0).cast("decimal(37,9)"))
 
 
-def _usage_month() -> Column:
+def usage_month() -> Column:
     return month_start(utc_date("usage_start_time"))
 
 
@@ -42,11 +44,11 @@ def invoice_statement(billing: DataFrame) -> DataFrame:
         due.alias("_due"),
         (F.col("usage_start_time") < invoice_start).alias("_earlier"),
     )
-    by_category = {f"{c}_cost": _total(F.when(F.col("_category") == c, F.col("_cost"))) for c in INVOICE_CATEGORIES}
+    by_category = {f"{c}_cost": total(F.when(F.col("_category") == c, F.col("_cost"))) for c in INVOICE_CATEGORIES}
     amounts = by_category | {
-        "credits": _total(F.col("_due") - F.col("_cost")),
-        "amount_due": _total(F.col("_due")),
-        "earlier_usage": _total(F.when(F.col("_earlier"), F.col("_due"))),
+        "credits": total(F.col("_due") - F.col("_cost")),
+        "amount_due": total(F.col("_due")),
+        "earlier_usage": total(F.when(F.col("_earlier"), F.col("_due"))),
     }
     keys = ["invoice_month", "sub_account", "currency"]
     found = lines.groupBy(*keys).agg(*(rnd(v, 2).alias(k) for k, v in amounts.items()), F.count(F.lit(1)).alias("charges"))
@@ -68,8 +70,8 @@ def team_chargeback(billing: DataFrame, team_key: str = "team") -> DataFrame:
     Charges are summed per team first; only these sums meet in a window."""
     team = F.get(F.filter(unified_tags(), lambda t: (t["key"] == team_key) & t["value"].isNotNull()), 0)["value"]
     group = ["month", "currency"]
-    own = billing.select(_usage_month().alias("month"), "currency", team.alias("team"), effective_cost().alias("_e"))
-    own = own.groupBy(*group, "team").agg(_total(F.col("_e")).alias("_e"))
+    own = billing.select(usage_month().alias("month"), "currency", team.alias("team"), effective_cost().alias("_e"))
+    own = own.groupBy(*group, "team").agg(total(F.col("_e")).alias("_e"))
     # Every month also gets a row for its whole bill.
     lines = own.groupingSets([[F.col(c) for c in (*group, "team")], [F.col(c) for c in group]], *group, "team").agg(
         F.sum("_e").cast("decimal(36,9)").alias("_e"), (F.grouping_id() > 0).alias("_whole")
@@ -137,7 +139,7 @@ def repeated_charges(charges: DataFrame) -> DataFrame:
     overstated = effective_cost().cast("decimal(25,9)") * extra.cast("decimal(12,0)")
     return (
         charges.filter(extra > 0)
-        .groupBy(_usage_month().alias("month"), F.col("service.description").alias("service_name"))
+        .groupBy(usage_month().alias("month"), F.col("service.description").alias("service_name"))
         .agg(
             F.count(F.lit(1)).alias("repeated_charges"),
             F.sum(extra).alias("extra_rows"),
@@ -145,3 +147,55 @@ def repeated_charges(charges: DataFrame) -> DataFrame:
         )
         .orderBy("month", F.col("service_name").asc_nulls_first())
     )
+
+
+# ---------------------------------------------------------------- list prices
+
+
+def listed_prices(prices: DataFrame) -> DataFrame:
+    """List price of every SKU and tier with the UTC dates it was in force:
+    ``_from`` its export up to, but not on, ``_to``, the next export that has
+    one. Of several on one date, the highest counts."""
+    tiers = prices.select(F.col("sku.id").alias("_sku"), utc_date("export_time").alias("_from"), F.explode("list_price.tiered_rates").alias("_t"))
+    tier, amount = to_money("_t.start_usage_amount").alias("_tier"), to_money("_t.account_currency_amount")
+    dated = tiers.filter(F.col("_t.account_currency_amount").isNotNull()).groupBy("_sku", tier, "_from").agg(F.max(amount).alias("_list"))
+    return dated.withColumn("_to", F.lead("_from").over(Window.partitionBy("_sku", "_tier").orderBy("_from")))
+
+
+def list_price_audit(billing: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per month, service and SKU: usage valued at the price charged and at the
+    list price in force on its day, and what was charged above list. Later price
+    exports change nothing. Charges without a quantity or either price are
+    counted as unpriced.
+
+    A day's charges at one price are summed before they meet the list prices, so
+    the join doesn't grow with the hours of use or the resources billed."""
+    day, quantity = utc_date("usage_start_time"), to_money("usage.amount_in_pricing_units")
+    used = billing.filter(F.col("cost_type") == "regular").groupBy(
+        day.alias("_day"),
+        F.col("service.description").alias("service_name"),
+        F.col("sku.id").alias("sku_id"),
+        to_money("price.tier_start_amount").alias("_at"),
+        to_money("price.effective_price").alias("_price"),
+    )
+    used = used.agg(F.count(F.lit(1)).alias("_rows"), F.count(quantity).alias("_measured"), F.sum(quantity).alias("_quantity"))
+    in_force = (F.col("_day") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("_day") < F.col("_to")))
+    same = (F.col("sku_id") == F.col("_sku")) & (F.col("_at") == F.col("_tier"))
+    lines = used.join(broadcast_if_small(listed_prices(prices)), same & in_force, "left")
+    # 16 and 21 digits keep all 18 places of a product.
+    times = lambda price: price.cast("decimal(16,9)") * F.col("_quantity").cast("decimal(21,9)")
+    cost = lambda amount: rnd(F.coalesce(F.sum(amount), F.lit(0).cast("decimal(38,18)")), 2)
+    charged, listed = F.col("_price"), F.col("_list")
+    priced, above = charged.isNotNull() & listed.isNotNull(), charged > listed
+    return (
+        lines.groupBy(month_start(F.col("_day")).alias("month"), "service_name", "sku_id")
+        .agg(
+            F.sum("_rows").alias("charges"),
+            F.sum(F.col("_rows") - F.when(priced, F.col("_measured")).otherwise(0)).alias("unpriced_charges"),
+            cost(F.when(priced, times(charged))).alias("charged_cost"),
+            cost(F.when(priced, times(listed))).alias("list_cost"),
+            F.sum(F.when(above, F.col("_measured")).otherwise(0)).alias("above_list_charges"),
+            cost(F.when(above, times(charged - listed))).alias("overpaid"),
+        )
+        .orderBy("month", F.col("service_name").asc_nulls_first(), F.col("sku_id").asc_nulls_first())
+    )

@@ -20,7 +20,7 @@ from ..settings import RunSettings
 from ..sources import publishing, storage
 from ..sources.storage import new_run_dir
 from ..sources.writers import export_report, read_csv
-from . import billing, checks, diagnostics, forecasts, insights, packs, planning, presets, reports, tables
+from . import attribution, billing, checks, diagnostics, forecasts, insights, packs, planning, presets, reports, tables
 
 
 # Name of the table that the materialised ledger is kept under.
@@ -448,6 +448,28 @@ def repeated_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.repeated_charges(charges)
 
 
+def list_price_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.list_price_audit(tables.billing(spark, tables_dir), tables.prices(spark, tables_dir))
+
+
+def amortize_commitments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every billing row with its amortized cost, as ``amortized-charges``
+    in the shared folder, and return each project's share of the fees."""
+    charges = tables.billing(spark, tables_dir)
+    projects = storage.stored(attribution.project_commitments(charges), "project-commitments")
+    storage.stored(attribution.amortized_charges(charges, projects), "amortized-charges")
+    return attribution.amortize_commitments(projects)
+
+
+def hierarchy_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.hierarchy_costs(tables.billing(spark, tables_dir))
+
+
+def tag_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pairs = attribution.tag_pairs_with_cost(tables.billing(spark, tables_dir))
+    return attribution.tag_spellings(storage.stored(pairs, "tag-pairs"))
+
+
 def commitment_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
     led, s = _ctx(spark, tables_dir)
     return planning.commitment_opportunities(led, as_of=s.as_of)
