@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from costlake.llm import language_id, language_model, toxicity
@@ -57,9 +59,35 @@ def test_language_model_counts(docs, texts, nothing):
     assert language_model.score_texts(nothing, ~held_out()).count() == 0
 
 
-def test_exchange_clustering_parts_words_that_follow_each_other():
-    import numpy as np
+def test_rare_words_are_placed_by_their_neighbours(spark):
+    # Invented rare words. Half of either kind end alike: only their neighbours tell those apart.
+    draw = random.Random(5)
+    things, places = ([f"{kind}{i}{'xx' if i % 2 else kind * 2}" for i in range(2000)] for kind in ("k", "p"))
+    rows = [" ".join(f"the {draw.choice(things)} of {draw.choice(places)}" for _ in range(100)) for _ in range(200)]
+    right = " ".join(f"the {t} of {p}" for t, p in zip(things[1::2], places[1::2]))
+    swapped = " ".join(f"the {p} of {t}" for t, p in zip(things[1::2], places[1::2]))
+    docs = spark.createDataFrame([*enumerate(rows), (-1, right), (-2, swapped)], "doc_id long, text string")
+    score = {r.doc_id: (r.score, r.base_score) for r in language_model.score_texts(docs, F.col("doc_id") >= 0).collect()}
+    assert abs(score[-1][1] - score[-2][1]) < 1e-6 and score[-1][0] > score[-2][0] + 1000
+
+
+def test_class_gains_rank_classes_as_the_likelihood_does():
+    draw = np.random.default_rng(1)
+    table = draw.integers(1000, 90_000, (6, 6)).astype(float)
+    info = lambda x: (x * np.log(x)).sum()
+    fit = lambda t: info(t) - info(t.sum(axis=0)) - info(t.sum(axis=1))
+    after, before = draw.multinomial(9, np.ones(6) / 6, 20), draw.multinomial(9, np.ones(6) / 6, 20)
+    for gains, a, b in zip(language_model.class_gains(after, before, table), after, before):
+        exact = []
+        for c in range(5):
+            new = table.copy()
+            new[c] += a
+            new[:, c] += b
+            exact.append(fit(new) - fit(table))
+        assert np.allclose(np.subtract(gains, gains[0]), np.subtract(exact, exact[0]), atol=0.05)
+
 
+def test_exchange_clustering_parts_words_that_follow_each_other():
     pairs = np.zeros((7, 7))
     pairs[:3, 3:6] = 10
     pairs[3:6, :3] = 10
