@@ -57,11 +57,13 @@ def ledger_from(
 def ledger(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None, billed: str = GROSS) -> DataFrame:
     """The ledger over every billing row in ``tables_dir``.
 
-    When ``settings.ledger_path`` names a stored gross ledger, the gross
-    ledger is read from it (with its ``charge_date`` partition column, which
+    When ``settings.ledger_table`` or ``settings.ledger_path`` names a stored
+    gross ledger, the gross ledger is read from it (with its ``charge_date`` partition column, which
     report windows prune on) instead of being rebuilt from the export.
     """
     settings = settings or RunSettings.from_conf(spark)
+    if settings.ledger_table and billed == GROSS:
+        return spark.table(settings.ledger_table)
     if settings.ledger_path and billed == GROSS:
         from ..sources.storage import read_ledger
 

@@ -31,6 +31,8 @@ class RunSettings:
     # A stored gross ledger (see ``materialize_ledger``) that reports read
     # instead of normalising the billing export again; empty for none.
     ledger_path: str = ""
+    # The same for a ledger published under a name.
+    ledger_table: str = ""
     # Keep one price row per SKU and tier when the snapshot lists a SKU twice.
     dedupe_prices: bool = False
 
@@ -38,7 +40,8 @@ class RunSettings:
     def from_conf(cls, spark: SparkSession) -> RunSettings:
         """Defaults overridden by ``costlake.asOf``, ``costlake.priceDate``,
         ``costlake.accountId``, ``costlake.provider``, ``costlake.apiDomain``,
-        ``costlake.ledgerPath`` and ``costlake.dedupePrices``."""
+        ``costlake.ledgerPath``, ``costlake.ledgerTable`` and
+        ``costlake.dedupePrices``."""
         base = cls()
 
         def get(key: str, default):
@@ -52,6 +55,7 @@ class RunSettings:
             provider=str(get("provider", base.provider)),
             api_domain=str(get("apiDomain", base.api_domain)),
             ledger_path=str(get("ledgerPath", base.ledger_path)),
+            ledger_table=str(get("ledgerTable", base.ledger_table)),
             dedupe_prices=str(get("dedupePrices", base.dedupe_prices)).lower() == "true",
         )
 

@@ -1,5 +1,4 @@
-"""Store the ledger as a Parquet table partitioned by charge date, and keep
-it current by rebuilding only the dates that received newly exported rows.
+"""Store the ledger as a Parquet table partitioned by charge date.
 
 A stored ledger turns every report's date window into partition pruning
 (``charge_date``) plus Parquet row-group skipping, and the price join is paid
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.dates import CHARGE_DATE, as_date, ts_lit, utc_date
-from ..operators.broadcast import broadcast_if_small
 from .schemas import LEDGER_SCHEMA
 
 STORED_LEDGER_SCHEMA = StructType(LEDGER_SCHEMA.fields + [StructField(CHARGE_DATE, DateType(), True)])
@@ -28,7 +26,7 @@ def with_charge_date(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn(CHARGE_DATE, utc_date("ChargePeriodStart"))
 
 
-def _partitioned(ledger: DataFrame, rebalance: bool) -> DataFrame:
+def partitioned(ledger: DataFrame, rebalance: bool) -> DataFrame:
     """Add ``charge_date`` and, with ``rebalance``, shuffle the rows by it.
 
     The rebalance (not ``repartition``) lets adaptive execution cut each date
@@ -44,13 +42,15 @@ def _partitioned(ledger: DataFrame, rebalance: bool) -> DataFrame:
 
 def write_partitioned(ledger: DataFrame, rebalance: bool = True) -> DataFrameWriter:
     """A Parquet writer of the whole ledger, partitioned by ``charge_date``."""
-    return _partitioned(ledger, rebalance).write.format("parquet").partitionBy(CHARGE_DATE)
+    return partitioned(ledger, rebalance).write.format("parquet").partitionBy(CHARGE_DATE)
 
 
 def materialize_ledger(ledger: DataFrame, path: str, rebalance: bool = True) -> str:
-    """Write the whole ledger to ``path``, partitioned by ``charge_date``,
-    replacing whatever table was there (a rerun leaves the same rows)."""
-    write_partitioned(ledger, rebalance).mode("overwrite").save(path)
+    """Write the whole ledger to ``path``, partitioned by ``charge_date``.
+    Fails if the path exists: nothing that lies there is ever removed. To
+    replace a ledger, publish it under a name
+    (:func:`costlake.sources.publishing.publish`)."""
+    write_partitioned(ledger, rebalance).save(path)
     return path
 
 
@@ -69,41 +69,6 @@ def touched_dates(billing: DataFrame, exported_after: dt.date | dt.datetime) ->
     return billing.filter(F.col("export_time") >= cut).select(utc_date("usage_start_time").alias(CHARGE_DATE)).distinct()
 
 
-def refresh_ledger(
-    billing: DataFrame,
-    build,
-    path: str,
-    exported_after: dt.date | dt.datetime,
-    rebalance: bool = True,
-) -> str:
-    """Rebuild, from all of their billing rows, the charge dates that
-    received rows exported at or after ``exported_after``, and replace just
-    those partitions of the stored ledger at ``path``. Other partitions'
-    files are left as they are; running it again changes nothing.
-
-    ``build`` turns billing rows into ledger rows (e.g. a
-    ``functools.partial`` of :func:`costlake.operators.ledger.build_ledger`).
-    The touched dates are found once and are bounded by the calendar. Their
-    range is a filter on the billing scan, which skips the history before it,
-    and they are broadcast (after a size check) to select the rows without a
-    shuffle.
-    """
-    dates = stored(touched_dates(billing, exported_after), "touched-dates")
-    first, last = dates.agg(F.min(CHARGE_DATE), F.max(CHARGE_DATE)).first()
-    if first is not None:
-        start = F.col("usage_start_time")
-        billing = billing.filter((start >= ts_lit(first)) & (start < ts_lit(last + dt.timedelta(days=1))))
-    rows = billing.join(broadcast_if_small(dates), utc_date("usage_start_time") == F.col(CHARGE_DATE), "left_semi")
-    (
-        _partitioned(build(rows), rebalance)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(CHARGE_DATE)
-        .parquet(path)
-    )
-    return path
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -6,12 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import ts_lit
 from costlake.plans import tables
 from costlake.settings import RunSettings
-from costlake.sources import storage
+from costlake.sources import publishing, storage
 from costlake.sources.schemas import LEDGER_COLUMNS
 from costlake.sources.writers import export_report, read_csv
 from costlake.streaming.ledger_stream import run_stream_once
@@ -28,28 +30,35 @@ def test_materialized_ledger_reads_back_equal(spark, sf0001, tmp_path):
     led = tables.ledger(spark, sf0001, s)
     path = storage.materialize_ledger(led, str(tmp_path / "ledger"))
     assert same_rows(storage.read_ledger(spark, path), storage.with_charge_date(led))
-    storage.materialize_ledger(led, path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        storage.materialize_ledger(led.limit(1), path)
     assert same_rows(storage.read_ledger(spark, path), storage.with_charge_date(led))
     unshuffled = storage.materialize_ledger(led, str(tmp_path / "unshuffled"), rebalance=False)
     assert same_rows(storage.read_ledger(spark, unshuffled), storage.with_charge_date(led))
 
 
-def test_refresh_equals_full_rebuild_and_is_idempotent(spark, sf0001, tmp_path):
+def test_refresh_equals_full_rebuild_and_is_idempotent(spark, sf0001):
     s = RunSettings()
     cut = dt.date(2025, 12, 1)
     billing = tables.billing(spark, sf0001)
-    path = str(tmp_path / "ledger")
     old = billing.filter(F.col("export_time") < ts_lit(cut))
-    storage.materialize_ledger(tables.ledger_from(spark, old, sf0001, s), path)
+    before = publishing.date_folders(publishing.publish(tables.ledger_from(spark, old, sf0001, s), "renewed"))
     build = functools.partial(tables.ledger_from, spark, tables_dir=sf0001, settings=s)
     full = storage.with_charge_date(tables.ledger(spark, sf0001, s))
     # Late rows of old dates exist, so the refresh must touch old partitions.
     late = billing.filter((F.col("export_time") >= ts_lit(cut)) & (F.col("usage_start_time") < ts_lit(cut - dt.timedelta(days=2))))
     assert late.count() > 0
-    storage.refresh_ledger(billing, build, path, cut)
-    assert same_rows(storage.read_ledger(spark, path), full)
-    storage.refresh_ledger(billing, build, path, cut)
-    assert same_rows(storage.read_ledger(spark, path), full)
+    first = publishing.refresh(billing, build, cut, "renewed")
+    assert same_rows(first, full)
+    touched = {str(r[0]) for r in storage.touched_dates(billing, cut).collect()}
+    after = publishing.date_folders(first)
+    assert touched and {d for d, place in after.items() if before.get(d) != place} == touched
+    assert same_rows(publishing.refresh(billing, build, cut, "renewed"), full)
+    assert same_rows(publishing.refresh(billing, build, dt.date(2099, 1, 1), "renewed"), full)
+    # Readers that began on an earlier version still have all of its files.
+    assert same_rows(first, full)
+    recent = spark.table("renewed").filter("charge_date >= DATE '2025-12-20'")
+    assert "PartitionFilters: [isnotnull(charge_date" in recent._jdf.queryExecution().executedPlan().toString()
 
 
 def test_stream_restarts_from_its_checkpoint(spark, sf0001, tmp_path):
@@ -88,6 +97,8 @@ def test_csv_export_serialises_nested_columns(spark, sf0001, tmp_path):
     path = export_report(led.select("ServiceName", "Tags", "x_Project"), str(tmp_path / "csv"), "csv")
     back = read_csv(spark, path)
     assert back.columns == ["ServiceName", "Tags", "x_Project"]
+    with pytest.raises(AnalysisException, match="already exists"):
+        export_report(led.select("ServiceName"), path, "csv")
     assert back.count() == 5
 
 
