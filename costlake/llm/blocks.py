@@ -15,14 +15,18 @@ BLOCK_BYTES = 8 << 20
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batch: pa.RecordBatch, text: str = "text", most: int = BLOCK_BYTES, rows: int | None = None
+) -> Iterator[pa.RecordBatch]:
     """Cut a batch where its texts pass ``most`` bytes, so that a task's
-    memory follows the block size and its longest text, not the row count."""
+    memory follows the block size and its longest text, not the row count.
+    ``rows`` also bounds the texts of a block."""
     ends = np.cumsum(np.diff(offsets(batch.column(text))))
     at = 0
     while at < batch.num_rows:
         done = ends[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(ends, done + most, side="right")))
+        to = min(to, at + (rows or batch.num_rows))
         yield batch.slice(at, to - at)
         at = to
 

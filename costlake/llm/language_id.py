@@ -28,7 +28,10 @@ from .samples import held_out, sample_per_label
 SAMPLE_TEXTS = 500
 FEATURES = 4096
 RIDGE = 0.01
+
+# Texts that are held as dense profiles at a time: their bytes and their number.
 BLOCK_BYTES = 2 << 20
+BLOCK_TEXTS = 256
 
 # Two languages whose probabilities are this near make a text ambiguous.
 AMBIGUOUS = 0.1
@@ -89,14 +92,20 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
         return None
     languages = sorted(set(known))
     codes = codewords(len(languages))
-    batches = sample.select(["text"]).combine_chunks().to_batches()
-    x = np.concatenate([trigram_profile(block.column(0)) for b in batches for block in slices(b, most=BLOCK_BYTES)])
     # Each language counts alike, however many texts it has.
     number = np.searchsorted(languages, known)
     weight = np.sqrt(1 / np.bincount(number))[number, None]
-    kernel = (weight * x) @ (weight * x).T + RIDGE * len(languages) / len(x) * np.eye(len(x))
-    weights = (weight * x).T @ np.linalg.solve(kernel, weight * codes[number])
-    return LanguageModel(languages, codes, weights)
+    # Sums over blocks of texts: their size depends on neither texts nor languages.
+    products, target, at = np.zeros((FEATURES, FEATURES)), np.zeros((FEATURES, codes.shape[1])), 0
+    for batch in sample.select(["text"]).to_batches():
+        for block in slices(batch, most=BLOCK_BYTES, rows=BLOCK_TEXTS):
+            part = slice(at, at + len(block))
+            x = weight[part] * trigram_profile(block.column(0))
+            products += x.T @ x
+            target += x.T @ (weight[part] * codes[number[part]])
+            at = part.stop
+    products[np.diag_indices(FEATURES)] += RIDGE * len(languages) / len(known)
+    return LanguageModel(languages, codes, np.linalg.solve(products, target))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -104,7 +113,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in slices(batch, most=BLOCK_BYTES):
+            for block in slices(batch, most=BLOCK_BYTES, rows=BLOCK_TEXTS):
                 texts = block.column("text")
                 if model is None:
                     found, score, unsure = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
