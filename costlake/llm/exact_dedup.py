@@ -8,8 +8,8 @@ so a digest that isn't in the index is never taken for one that is.
 
 Rows can be checked against the index of an earlier corpus: what it holds is a
 repeat, and only the rest is grouped among itself. Copies of one text that lie
-near each other travel as one row, so a text that makes up much of the corpus
-doesn't gather in one task.
+near each other travel as one row. Those of a text with very many copies are
+dealt to several tasks, each of which gets its bucket of the index.
 
 A null text counts as an empty one. The row with the largest id wins; of rows
 equal in id and text, exactly one does. A null id is lower than any other.
@@ -33,6 +33,10 @@ BUCKET_DIGESTS = 2000
 # Neighbouring rows among which copies are gathered before the lookup.
 NEAR_ROWS = 4096
 
+# A text with more than this share of all rows is looked up by several tasks, so
+# there are fewer such texts than its inverse.
+HOT_SHARE = 1 / 10_000
+
 INDEX = "bucket int, levels array<binary>, digests binary, winners array<bigint>, rows array<bigint>, sizes array<bigint>"
 
 _ODD = np.random.default_rng(7).integers(1, 2**63, (64, 4), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,6 +113,14 @@ def bucket_of(digest: str, buckets: int):
     return F.pmod(F.xxhash64(digest), F.lit(buckets)).cast("int")
 
 
+def hot_texts(rows: DataFrame) -> DataFrame:
+    """Digests with so many copies among ``rows`` that one task shouldn't get
+    them all, and over how many ``parts`` to spread them."""
+    most = max(NEAR_ROWS, int(rows.count() * HOT_SHARE))
+    many = rows.groupBy("digest").count().filter(F.col("count") > most)
+    return stored(many.select("digest", F.ceil(F.col("count") / most).cast("int").alias("parts")), "hot-texts")
+
+
 def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
     """``rows`` with the winner (``keep_id``, ``keep_row``) and ``group_size``
     that the index has for their digest; null where it has none."""
@@ -116,10 +128,17 @@ def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
     near = rows.groupBy("digest", F.floor(F.col("row") / NEAR_ROWS).alias("near")).agg(
         F.collect_list(F.struct("id", "row")).alias("copies")
     )
-    asked = near.select(bucket_of("digest", (buckets or 0) + 1).alias("bucket"), "digest", "copies")
-    both = asked.unionByName(index, allowMissingColumns=True)
+    bucket = bucket_of("digest", (buckets or 0) + 1).alias("bucket")
+    hot = hot_texts(rows)
+    part = F.coalesce(F.pmod(F.xxhash64("near"), "parts"), F.lit(0)).cast("int").alias("part")
+    asked = near.join(F.broadcast(hot), "digest", "left").select(bucket, part, "digest", "copies")
+    # Every part of a bucket needs its index.
+    spread = hot.groupBy(bucket).agg(F.max("parts").alias("parts"))
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    held = index.join(F.broadcast(spread), "bucket", "left").select(*index.columns, parts)
+    both = asked.unionByName(held, allowMissingColumns=True)
     # The bucket's index comes first, then the digests that are looked up in it.
-    dealt = both.repartition("bucket").sortWithinPartitions("bucket", F.col("digest").isNotNull())
+    dealt = both.repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.col("digest").isNotNull())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, levels, held = None, [], {}

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from costlake.llm import language_id, language_model, toxicity
@@ -27,6 +28,16 @@ def test_texts_without_letters_have_no_language(docs, nothing):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(nothing)).collect()} == {"und"}
 
 
+def test_many_short_texts_are_predicted_in_small_blocks(spark, monkeypatch):
+    held = []
+    profile = language_id.trigram_profile
+    monkeypatch.setattr(language_id, "trigram_profile", lambda texts: held.append(len(texts)) or profile(texts))
+    rows = [(i, ("the cat sat", "die Katze saß")[i % 2], ("en", "de")[i % 2]) for i in range(700)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sum(held) == 700 and max(held) <= language_id.BLOCK_TEXTS
+    assert model.predict(pa.array(["the cat", "Katze"]))[0] == ["en", "de"]
+
+
 def test_insults_are_found_with_other_endings_and_inserted_characters(spark):
     # Invented insults among invented words, for the test only.
     calm = "the morning train runs along a quiet river and people read their papers number"
