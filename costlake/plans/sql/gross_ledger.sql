@@ -34,7 +34,7 @@ SELECT
     AS CommitmentDiscountCategory,
   b.subscription.instance_id AS CommitmentDiscountId,
   b.cud.full_name AS CommitmentDiscountName,
-  CASE WHEN b.cost_type = 'regular' THEN CAST(CAST(b.usage.amount AS VARCHAR) AS DECIMAL(27,9)) END AS ConsumedQuantity,
+  CASE WHEN b.cost_type = 'regular' THEN CAST(CAST(b.usage.amount AS VARCHAR) AS DECIMAL(38,9)) END AS ConsumedQuantity,
   CASE WHEN b.cost_type = 'regular' THEN b.usage.unit END AS ConsumedUnit,
   CAST(CAST(b.cost AS VARCHAR) AS DECIMAL(27,9)) AS ContractedCost,
   CAST(b.price.effective_price AS DECIMAL(27,9)) AS ContractedUnitPrice,
