@@ -37,6 +37,7 @@ def exports(spark, tmp_path_factory) -> str:
 STATED = [
     "capacity_forecast",
     "compare_regional_pricing",
+    "cost_by_region",
 ]
 
 
