@@ -38,6 +38,7 @@ STATED = [
     "capacity_forecast",
     "compare_regional_pricing",
     "cost_by_region",
+    "cost_growth_drivers",
 ]
 
 
