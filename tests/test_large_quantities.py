@@ -47,3 +47,13 @@ def test_report_matches_its_statement(spark, exports, name):
     cols, got = frames.spark_rows(getattr(jobs, name)(spark, exports))
     _, want = frames.duck_rows(frames.duck(exports), oracle_queries()[name])
     assert got and not frames.diff(got, want, columns=cols)
+
+
+UNSTATED = [
+    "deployment_validation",
+]
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_whole_pack_runs(spark, exports, name):
+    assert getattr(jobs, name)(spark, exports).count() > 0
