@@ -40,6 +40,7 @@ STATED = [
     "cost_by_region",
     "cost_growth_drivers",
     "ml_features_export",
+    "monthly_service_cost_stored",
 ]
 
 
