@@ -41,6 +41,7 @@ STATED = [
     "cost_growth_drivers",
     "ml_features_export",
     "monthly_service_cost_stored",
+    "publish_ledger",
 ]
 
 
