@@ -55,6 +55,7 @@ def test_report_matches_its_statement(spark, exports, name):
 UNSTATED = [
     "deployment_validation",
     "preset_figures",
+    "report_pack",
 ]
 
 
