@@ -42,6 +42,7 @@ STATED = [
     "ml_features_export",
     "monthly_service_cost_stored",
     "publish_ledger",
+    "regional_efficiency",
 ]
 
 
