@@ -43,6 +43,7 @@ STATED = [
     "monthly_service_cost_stored",
     "publish_ledger",
     "regional_efficiency",
+    "top_skus",
 ]
 
 
