@@ -44,6 +44,7 @@ STATED = [
     "publish_ledger",
     "regional_efficiency",
     "top_skus",
+    "unit_economics",
 ]
 
 
