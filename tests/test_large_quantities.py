@@ -45,6 +45,7 @@ STATED = [
     "regional_efficiency",
     "top_skus",
     "unit_economics",
+    "weekend_split",
 ]
 
 
