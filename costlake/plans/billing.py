@@ -12,6 +12,7 @@ from ..functions.dates import month_start, utc_date
 from ..functions.money import rnd, to_money
 from ..operators.broadcast import broadcast_if_small
 from ..operators.ledger import billing_period, charge_category, effective_cost, unified_tags
+from ..sources.storage import stored
 
 
 def total(amount: Column) -> Column:
@@ -111,14 +112,28 @@ def team_chargeback(billing: DataFrame, team_key: str = "team") -> DataFrame:
 # Extra copies of one charge that a task writes in a row.
 COPIES = 10_000
 
+# Hashes of repeated charges that are broadcast, at some 25 bytes each.
+MAX_HASHES = 4_000_000
+
 
 def charges_once(billing: DataFrame) -> DataFrame:
     """Every distinct charge once, with the number of its ``deliveries``.
 
-    Charges are equal if all columns are, nested ones included. Copies are
-    combined before the shuffle, so one very frequent charge fills no task.
+    Charges are equal if all columns are, nested ones included. Only charges
+    whose hash occurs more than once are shuffled and compared whole; if these
+    hashes are too many to broadcast, all charges are. Copies are combined before
+    the shuffle, so one very frequent charge fills no task.
     Rows are sorted by usage time within each file, for later scans to skip."""
-    return billing.groupBy(*billing.columns).agg(F.count(F.lit(1)).alias("deliveries")).sortWithinPartitions("usage_start_time")
+    def compared(charges: DataFrame) -> DataFrame:
+        return charges.groupBy(*billing.columns).agg(F.count(F.lit(1)).alias("deliveries"))
+
+    hashed = billing.withColumn("_hash", F.xxhash64(*billing.columns))
+    again = stored(hashed.groupBy("_hash").count().filter("count > 1").select("_hash"), "repeated-hashes")
+    if again.count() > MAX_HASHES:
+        return compared(billing).sortWithinPartitions("usage_start_time")
+    again = F.broadcast(again)
+    single = hashed.join(again, "_hash", "left_anti").drop("_hash").withColumn("deliveries", F.lit(1).cast("long"))
+    return single.unionByName(compared(hashed.join(again, "_hash", "left_semi"))).sortWithinPartitions("usage_start_time")
 
 
 def extra_copies(charges: DataFrame) -> DataFrame:

@@ -99,6 +99,18 @@ def test_one_very_frequent_charge_is_written_by_many(spark, monkeypatch):
     assert billing.extra_copies(charges).count() == 2998
 
 
+def test_only_charges_that_may_be_repeated_are_shuffled(spark, monkeypatch):
+    rows = [charge(cost=float(n)) for n in (1, 2, 2, 3, 3, 3)] + [charge(cost=None), charge(cost=None)]
+    found = billing.charges_once(billing_df(spark, rows))
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+    want = [(1.0, 1), (2.0, 2), (3.0, 3), (None, 2)]
+    assert sorted(map(repr, ((r.cost, r.deliveries) for r in found.collect()))) == sorted(map(repr, want))
+    monkeypatch.setattr(billing, "MAX_HASHES", 0)
+    compared = billing.charges_once(billing_df(spark, rows))
+    assert "LeftAnti" not in compared._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(repr, compared.collect())) == sorted(map(repr, found.collect()))
+
+
 # ------------------------------------------------------------------ commitments
 
 
