@@ -42,7 +42,8 @@ def stream_known_cost(
     present are processed."""
 
     def append(changed: DataFrame, batch: int) -> None:
-        changed.withColumn("batch", F.lit(batch).cast("long")).coalesce(1).write.mode("append").parquet(out_path)
+        # A shuffle, not coalesce, which would update all of the state in one task.
+        changed.withColumn("batch", F.lit(batch).cast("long")).repartition(1).write.mode("append").parquet(out_path)
 
     sums = known_cost(billing_stream(spark, landing_dir, max_files_per_trigger))
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)

@@ -9,7 +9,8 @@ import pytest
 
 from builders import billing_df, charge, ts
 from costlake.sources.schemas import BUDGET_SCHEMA
-from costlake.streaming.budget_alerts import KNOWN_COST_SCHEMA, budget_alerts, known_cost, run_alerts_once
+from costlake.streaming.budget_alerts import KNOWN_COST_SCHEMA, budget_alerts, known_cost, run_alerts_once, stream_known_cost
+from costlake.streaming.ledger_stream import finished
 
 DEC = dt.date(2025, 12, 1)
 
@@ -47,3 +48,13 @@ def test_a_batch_that_is_repeated_changes_nothing(spark, budgets):
     sums = known_cost(billing_df(spark, [r for drop in DROPS for r in drop])).selectExpr("*", "1L AS batch")
     old = spark.createDataFrame([(DEC, dt.date(2025, 12, 2), Decimal(9999), 0)], KNOWN_COST_SCHEMA)
     assert [tuple(r) for r in budget_alerts(sums.unionByName(sums).unionByName(old), budgets).collect()] == WANT
+
+
+def test_each_task_updates_one_part_of_the_state(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "known", "checkpoint"))
+    billing_df(spark, DROPS[0]).coalesce(1).write.parquet(landing)
+    query = stream_known_cost(spark, landing, out, ckpt)
+    finished(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) == int(spark.conf.get("spark.sql.shuffle.partitions"))
