@@ -8,7 +8,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 
 import frames
-from builders import billing_df, charge, price_row, prices_df, regions_df, ts
+from builders import billing_df, charge, daily_usage, price_row, prices_df, regions_df, ts
 from costlake.plans import jobs
 from costlake.plans.oracle import oracle_queries
 
@@ -34,3 +34,10 @@ def test_mean_quantity_of_capacity_forecast(spark, tmp_path):
     rows = [charge(start=d, usage=usage | {"amount": 10.01 + n % 2 / 100}, cost=20.0) for n, d in enumerate(days)]
     for (found,) in both(spark, tmp_path, "capacity_forecast", rows):
         assert found["current_avg_daily_quantity"] == 10.02  # 10.015
+
+
+def test_forecasted_cost_of_forecast_vs_actual(spark, tmp_path):
+    days = [dt.date(2025, 8, 31) + dt.timedelta(days=n) for n in range(60)]
+    for found in both(spark, tmp_path, "forecast_vs_actual", daily_usage(days, 1.0725)):
+        november = next(r for r in found if r["forecast_month"] == dt.date(2025, 11, 1))
+        assert november["forecasted_cost"] == 32.18  # 32.175
